@@ -22,6 +22,7 @@ crows AS (
   FROM registry_rows r JOIN cur c ON r.file_id = c.file_id),
 mapped AS (
   SELECT file_id, snapshot_date, landed_at, section, year, month, day,
+    immatriculation AS raw_immatriculation, numero_serie AS raw_serial,
     coalesce(immatriculation, '') AS registration,
     coalesce(constructeur, '') AS manufacturer,
     coalesce(modele, '') AS type_aircraft,
