@@ -180,7 +180,8 @@ class Ledger:
                 log = {c.batch_id: c for c in entries}
             seq, h_end, v_end = self._next(log)
             seqs = {b: seq + k for k, b in enumerate(chunk)}
-            part = rows.where(F.col("batch_id").isin(chunk)).select("batch_id", *self.columns)
+            extra = [c for c in ("_order", "_at") if c in rows.columns]
+            part = rows.where(F.col("batch_id").isin(chunk)).select("batch_id", *extra, *self.columns)
             chunk_ats = {b: ats[b] for b in chunk}
             existing = self._committed(self.versions_path, log=entries)
             self._write_pass(part, self._ats(chunk_ats), existing, h_end, v_end, seqs, chunk_ats)
@@ -199,20 +200,35 @@ class Ledger:
         return max(c.seq for c in cs) + 1, max(c.history_end for c in cs), max(c.versions_end for c in cs)
 
     def _write_pass(self, rows, ats, existing, h_start, v_start, seqs, at_by_batch) -> None:
-        cols = self.columns
-        order = ["batch_id", *cols]
-        hist = assign_ids(rows, order, h_start)
-        hist = hist.join(F.broadcast(ats), "batch_id").select("id", F.col("at").alias("timestamp"), *cols, "batch_id")
+        """Write one pass of batches. Rows may carry their own ``_order`` and ``_at``.
 
-        # First sighting inside the pass: the earliest batch holding each record.
+        Without them, a row's order is its batch and its load time the batch's.
+        With them (e.g. one micro-batch of many landed files), the earliest
+        ``_order`` inside the pass is the first sighting and stamps its ``_at``.
+        """
+        cols = self.columns
+        if "_at" not in rows.columns:
+            rows = rows.join(F.broadcast(ats), "batch_id").withColumnRenamed("at", "_at")
+        if "_order" not in rows.columns:
+            rows = rows.withColumn("_order", F.col("batch_id"))
+        rows = rows.select("batch_id", "_order", "_at", *cols)
+        order = ["batch_id", "_order", *cols]
+        # The id pass checkpoints the numbered rows; the versions are derived from that copy,
+        # so the input is computed once per pass.
+        staged = assign_ids(rows, order, h_start)
+        hist = staged.select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
+        rows = staged.drop("id")
+
+        # First sighting inside the pass: the earliest row holding each record.
+        first = F.min(F.struct("batch_id", "_order", "_at")).alias("_f")
         if self.nulls == NULLS_EQUAL:
-            cand = rows.groupBy(*cols).agg(F.min("batch_id").alias("batch_id"))
+            cand = rows.groupBy(*cols).agg(first)
         else:
-            nn = rows.where(~dedup.has_null(cols)).groupBy(*cols).agg(F.min("batch_id").alias("batch_id"))
-            cand = nn.unionByName(rows.where(dedup.has_null(cols)).select(*cols, "batch_id"))
+            nn = rows.where(~dedup.has_null(cols)).groupBy(*cols).agg(first)
+            cand = nn.unionByName(rows.where(dedup.has_null(cols)).select(*cols, F.struct("batch_id", "_order", "_at").alias("_f")))
+        cand = cand.select(*cols, "_f.batch_id", "_f._order", "_f._at")
         fresh = dedup.new_records(cand, existing.select(*cols), cols, self.nulls)
-        vers = assign_ids(fresh.select("batch_id", *cols), order, v_start)
-        vers = vers.join(F.broadcast(ats), "batch_id").select("id", F.col("at").alias("timestamp"), *cols, "batch_id")
+        vers = assign_ids(fresh, order, v_start).select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
 
         append_partitions(hist, self.history_path)
         append_partitions(vers, self.versions_path)
