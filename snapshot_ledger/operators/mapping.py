@@ -19,7 +19,7 @@ def mapped_columns(df: DataFrame, spec: LoadSpec) -> list[Column]:
     out = []
     for rule in spec.rules:
         src = _resolve(df, rule.source)
-        if rule.target_type.lower() in ("int", "integer", "bigint"):
+        if rule.target_type.lower() in _INTEGER_TYPES:
             expr = lenient_int_text(src)
         elif spec.blank_as is not None:
             expr = F.coalesce(src, F.lit(spec.blank_as))
@@ -35,13 +35,22 @@ def apply_mapping(df: DataFrame, spec: LoadSpec, carry=("file_id", "snapshot_dat
     return df.select(*kept, *mapped_columns(df, spec))
 
 
+_INTEGER_TYPES = ("int", "integer", "bigint")
+
+
 def _limits(spec: LoadSpec):
-    return [(r.target, r.max_length) for r in spec.rules if r.max_length]
+    """(target, limit) of text targets; integer text (at most 11 characters) cannot overflow."""
+    return [(r.target, r.max_length) for r in spec.rules if r.max_length and r.target_type.lower() not in _INTEGER_TYPES]
 
 
 def _overflow(col: Column, limit: int) -> Column:
-    """True when the value is longer than the limit and the excess is not all spaces."""
-    return (F.length(col) > limit) & ~F.substring(col, limit + 1, 1 << 30).rlike("^ +$")
+    """True when the value is longer than the limit and the excess is not all spaces.
+
+    Equivalently: still longer than the limit once trailing spaces (U+0020) are
+    removed. This single comparison keeps the optimizer's constraint
+    inference cheap when a dozen columns are checked at once.
+    """
+    return F.length(F.rtrim(col)) > limit
 
 
 def length_violations(mapped: DataFrame, spec: LoadSpec, ids=("file_id", "registration")) -> DataFrame:
@@ -57,10 +66,12 @@ def length_violations(mapped: DataFrame, spec: LoadSpec, ids=("file_id", "regist
 
 
 def any_violation(spec: LoadSpec) -> Column:
-    cond = F.lit(False)
-    for t, n in _limits(spec):
-        cond = cond | F.coalesce(_overflow(F.col(t), n), F.lit(False))
-    return cond
+    """True when any text target overflows; one comparison over the greatest excess."""
+    excess = [F.coalesce(F.length(F.rtrim(F.col(t))) - F.lit(n), F.lit(0)) for t, n in _limits(spec)]
+    if not excess:
+        return F.lit(False)
+    worst = excess[0] if len(excess) == 1 else F.greatest(*excess)
+    return worst > 0
 
 
 def cut_to_limits(mapped: DataFrame, spec: LoadSpec) -> DataFrame:

@@ -102,13 +102,12 @@ class Ledger:
         return T.StructType(fields)
 
     def create(self) -> "Ledger":
-        """CREATE TABLE IF NOT EXISTS for both tables and the commit log (empty, with their schemas)."""
-        empty = self.spark.createDataFrame([], self._table_schema())
-        for path in (self.history_path, self.versions_path):
-            if not _exists(path):
-                empty.write.mode("ignore").partitionBy("batch_id").parquet(path)
-        if not _exists(self.commits_path):
-            self.spark.createDataFrame([], _COMMIT_SCHEMA).write.mode("ignore").parquet(self.commits_path)
+        """CREATE TABLE IF NOT EXISTS: the root folder now, each table with its first committed batch.
+
+        Until then readers see an empty table with the declared schema.
+        """
+        if "://" not in self.root or self.root.startswith("file:"):
+            os.makedirs(self.root.removeprefix("file:"), exist_ok=True)
         return self
 
     def commits(self) -> list[Commit]:

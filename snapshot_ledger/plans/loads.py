@@ -45,14 +45,14 @@ def _load_partitions(reg: RegistryData, parts: DataFrame, at: dt.datetime | None
     picked = parts.collect()  # the chosen partitions: one date, or one per year
     if not picked:
         return reg.spark.createDataFrame([], Ledger(reg.spark, "unused", cols)._table_schema()).select("id", "timestamp", *cols)
-    batch = reg.in_latest(reg.mapped, lexical=len(picked) > 1 or reg.spec.order == "lexical")
+    # The batch is materialised once: quarantine and load both read this copy.
+    batch = reg.in_latest(reg.mapped, lexical=len(picked) > 1 or reg.spec.order == "lexical").checkpoint()
     batch_id = max(int(p.snapshot_date.strftime("%Y%m%d")) for p in picked if p.snapshot_date is not None)
     if strict:
         require_lengths(batch, reg.spec)
     loadable, quarantined = split_loadable(batch, reg.spec)
     if at is None:
-        dates = [p.snapshot_date for p in picked]
-        at = reg.current.where(F.col("snapshot_date").isin(dates)).agg(F.max("landed_at").cast("timestamp_ntz")).first()[0]
+        at = batch.agg(F.max("landed_at").cast("timestamp_ntz")).first()[0]
     ledger = Ledger(reg.spark, scratch_dir(reg.spark, "ledger"), cols, reg.spec.nulls).create()
     append_partitions(quarantined.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ledger.quarantine_path)
     history, _ = ledger.load(loadable, batch_id, at)

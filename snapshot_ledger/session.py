@@ -10,9 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All dates and minute windows in the engine are UTC; pin the session clock."""
+    """Prepare the session for the engine's plans.
+
+    All dates and minute windows are UTC, so the session clock is pinned.
+    Constraint inference is switched off: the mapping projects a dozen
+    aliased text expressions, and inferring constraints over them costs
+    seconds of optimizer time per plan while adding no useful filter.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
