@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def flatten_events(events: DataFrame) -> DataFrame:
+def flatten_events(events: DataFrame, keep=()) -> DataFrame:
+    """Event columns with the detail struct's fields at top level (plus any ``keep`` columns)."""
     return events.select(
-        "event_id", "ts", "account", "region",
+        "event_id", "ts", "account", "region", *keep,
         F.col("detail.job_name").alias("job_name"),
         F.col("detail.job_run_id").alias("job_run_id"),
         F.col("detail.catalog_id").alias("catalog_id"),

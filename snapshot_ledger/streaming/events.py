@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from snapshot_ledger.operators import monitoring as mon
 
@@ -35,3 +36,52 @@ def failure_counts(events: DataFrame, states=("FAILED", "TIMEOUT"), delay: str =
     failures = flat.where(F.col("state").isin(*states))
     g = failures.groupBy(F.window("ts", period).alias("w")).agg(F.count(F.lit(1)).alias("failures"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
+
+
+def run_failure_alarm(events: DataFrame, order_col: str, sink: str, checkpoint: str, states=("FAILED", "TIMEOUT"),
+                      delay_minutes: int = 15, period: str = "1 minute", available_now: bool = True) -> StreamingQuery:
+    """Failures per event-time window with the exact arrival-order lateness rule.
+
+    An event is late when its time is more than ``delay_minutes`` before the
+    greatest event time of anything delivered before it. The watermarked
+    dedup drops copies and events already late against earlier micro-batches
+    (and lets its state expire); inside a micro-batch the rule is applied in
+    arrival order (``order_col``, e.g. the source offset), with the greatest
+    event time of earlier micro-batches kept in ``{sink}/_max``. Each
+    micro-batch writes its partial counts under its own id, so a replay
+    replaces them; ``read_failure_alarm`` sums them.
+    """
+    delay = f"{delay_minutes} minutes"
+    flat = mon.flatten_events(events.withColumn("_arrival", F.col(order_col)), keep=("_arrival",))
+    deduped = flat.withWatermark("ts", delay).dropDuplicates(["event_id", "ts"])
+    max_path, counts_path = f"{sink}/_max", f"{sink}/counts"
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        try:
+            prior = spark.read.parquet(max_path).where(F.col("_epoch") < epoch).agg(F.max("max_ts").alias("_prior"))
+        except Exception:
+            prior = spark.createDataFrame([(None,)], "_prior timestamp")
+        # One micro-batch is bounded by the trigger size, so its arrival order is ranked in one window.
+        before = Window.orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = batch.withColumn("_pm", F.max("ts").over(before))
+        ranked = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(prior.withColumn("_one", F.lit(1))), "_one")
+        bound = F.greatest(F.col("_pm"), F.col("_prior"))
+        on_time = ranked.where(bound.isNull() | (F.col("ts") >= bound - F.expr(f"INTERVAL {delay_minutes} MINUTES")))
+        failures = on_time.where(F.col("state").isin(*states))
+        counts = failures.groupBy(F.window("ts", period).alias("w")).agg(F.count(F.lit(1)).alias("failures"))
+        counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
+        tag = F.lit(epoch).cast("bigint").alias("_epoch")
+        counts.select("*", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(counts_path)
+        top = batch.agg(F.max("ts").alias("max_ts")).select("max_ts", tag)
+        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(max_path)
+
+    w = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
+def read_failure_alarm(spark, sink: str) -> DataFrame:
+    """Final alarm table of ``run_failure_alarm``: windows with at least one failure."""
+    parts = spark.read.parquet(f"{sink}/counts")
+    return parts.groupBy("window_start", "window_end").agg(F.sum("failures").alias("failures")).where(F.col("failures") >= 1)
