@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapshot_ledger.session import checkpoint_root
+
 
 def trigrams(text: Column) -> Column:
     """Distinct character 3-grams of the text padded with one space at both ends."""
@@ -29,7 +31,9 @@ def similar_pairs(keys: DataFrame, key: str, threshold: float, scale: int = 1000
     """
     t_num = int(round(threshold * scale))
     sets = keys.select(F.col(key).alias("k")).distinct().select("k", trigrams(F.col("k")).alias("g"))
-    sets = sets.withColumn("n", F.size("g"))
+    # One row per distinct key, read four times below: materialise it once.
+    checkpoint_root(keys.sparkSession)
+    sets = sets.withColumn("n", F.size("g")).checkpoint()
     freq = sets.select(F.explode("g").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
     toks = sets.select("k", "n", F.explode("g").alias("tok")).join(freq, "tok")
     need = ((F.col("n") * F.lit(t_num) + F.lit(scale - 1)) / F.lit(scale)).cast("int")  # ceil(t * n)

@@ -11,6 +11,7 @@ from snapshot_ledger.operators.graph import connected_components
 from snapshot_ledger.operators.similarity import similar_pairs
 from snapshot_ledger.operators.sketches import heavy_hitters, sample_per_group
 from snapshot_ledger.plans.context import RegistryData
+from snapshot_ledger.session import checkpoint_root
 
 
 def approx_distinct_registrations(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -41,9 +42,14 @@ def audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
 def owner_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Owners, lessees and creditors grouped into connected clusters of parties sharing records."""
     m = RegistryData(spark, folder).mapped
-    parties = m.select(
+    # Distinct raw triples first, so each spelling is normalised once.
+    raw = m.select("owner_lessor", "beneficiary", "creditor").distinct()
+    parties = raw.select(
         party_key(F.col("owner_lessor")).alias("o"), party_key(F.col("beneficiary")).alias("b"), party_key(F.col("creditor")).alias("c")
     ).distinct()
+    # Read once for the nodes and three times for the edges: materialise it once.
+    checkpoint_root(spark)
+    parties = parties.checkpoint()
     nodes = parties.select(F.explode(F.array("o", "b", "c")).alias("node")).where(F.col("node") != "").distinct()
     pairs = [("o", "b"), ("o", "c"), ("b", "c")]
     edges = None
@@ -58,7 +64,9 @@ def owner_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_owner_matching(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
     """Pairs of owner names whose trigram Jaccard similarity reaches ``threshold`` (exact join, no misses)."""
     rows = RegistryData(spark, folder).current_rows
-    keys = rows.select(party_key(F.col("proprietaire")).alias("owner_key")).where(F.col("owner_key") != "")
+    # Normalise each distinct spelling once, not once per row.
+    raw = rows.select("proprietaire").distinct()
+    keys = raw.select(party_key(F.col("proprietaire")).alias("owner_key")).where(F.col("owner_key") != "")
     pairs = similar_pairs(keys, "owner_key", threshold)
     return pairs.select(F.col("a").alias("owner_a"), F.col("b").alias("owner_b"), "similarity")
 
