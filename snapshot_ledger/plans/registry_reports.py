@@ -259,3 +259,40 @@ def missing_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     runs = reg.table("registry_pages").select("section", utc_date(F.col("fetched_at")).alias("run_date")).distinct()
     have = reg.current.select("section", F.col("snapshot_date").alias("run_date"))
     return runs.join(have, ["section", "run_date"], "left_anti")
+
+
+def lessee_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Lessees (beneficiaries) of the latest snapshot ranked by aircraft leased, with their share of leased aircraft."""
+    reps = _latest_reps(RegistryData(spark, folder))
+    leased = reps.select(party_key(F.col("beneficiary")).alias("lessee_key")).where(F.col("lessee_key") != "")
+    counts = leased.groupBy("lessee_key").agg(F.count(F.lit(1)).alias("aircraft"))
+    total = leased.agg(F.count(F.lit(1)).alias("_total"))
+    shared = ops.with_scalar(counts, total).withColumn("share", F.col("aircraft") / F.col("_total")).drop("_total")
+    return ops.competition_rank(shared, "aircraft").select("lessee_key", "aircraft", "share", "rank")
+
+
+def airfield_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of home airfield between consecutive appearances of an aircraft."""
+    reps = _reps(RegistryData(spark, folder))
+    w = Window.partitionBy("reg_key").orderBy("snapshot_date")
+    a = reps.select("reg_key", "snapshot_date", code_key(F.col("home_airfield")).alias("to_airfield"))
+    a = a.withColumn("from_airfield", F.lag("to_airfield").over(w)).withColumn("_had", F.lag("snapshot_date").over(w))
+    return a.where(F.col("_had").isNotNull() & (F.col("from_airfield") != F.col("to_airfield"))).select(
+        "reg_key", F.col("snapshot_date").alias("moved_on"), "from_airfield", "to_airfield"
+    )
+
+
+def seizure_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Seizures registered or lifted between consecutive appearances of an aircraft."""
+    reps = _reps(RegistryData(spark, folder))
+    w = Window.partitionBy("reg_key").orderBy("snapshot_date")
+    s = reps.select(
+        "reg_key", "snapshot_date", ops.not_blank(F.col("seizing_entity")).alias("_seized"),
+        F.col("seizing_entity").alias("_now"),
+    )
+    s = s.withColumn("_was", F.lag("_seized").over(w)).withColumn("_before", F.lag("_now").over(w))
+    event = F.when(F.col("_seized") & ~F.col("_was"), "seized").when(~F.col("_seized") & F.col("_was"), "lifted")
+    return s.where(F.col("_was").isNotNull()).select(
+        "reg_key", F.col("snapshot_date").alias("changed_on"), event.alias("event"),
+        F.when(F.col("_seized"), F.col("_now")).otherwise(F.col("_before")).alias("seizing_entity"),
+    ).where(F.col("event").isNotNull())

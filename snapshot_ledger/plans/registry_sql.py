@@ -180,3 +180,31 @@ FROM registry_pages p
 WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.section = p.section
                   AND c.snapshot_date = CAST(timezone('UTC', p.fetched_at) AS DATE))
 """
+
+LESSEE_PORTFOLIO_SQL = KEYED + f"""
+, l AS (SELECT {_okey('beneficiary')} AS lessee_key FROM lreps),
+c AS (SELECT lessee_key, count(*) AS aircraft FROM l WHERE lessee_key <> '' GROUP BY 1)
+SELECT lessee_key, aircraft, aircraft / (SELECT count(*) FROM l WHERE lessee_key <> '') AS share,
+  CAST(rank() OVER (ORDER BY aircraft DESC) AS INTEGER) AS rank
+FROM c
+"""
+
+AIRFIELD_MOVES_SQL = KEYED + """
+, a AS (SELECT reg_key, snapshot_date, upper(trim(home_airfield)) AS to_airfield,
+          lag(upper(trim(home_airfield))) OVER (PARTITION BY reg_key ORDER BY snapshot_date) AS from_airfield,
+          lag(snapshot_date) OVER (PARTITION BY reg_key ORDER BY snapshot_date) AS had
+        FROM reps)
+SELECT reg_key, snapshot_date AS moved_on, from_airfield, to_airfield FROM a
+WHERE had IS NOT NULL AND from_airfield <> to_airfield
+"""
+
+SEIZURE_EVENTS_SQL = KEYED + """
+, s AS (SELECT reg_key, snapshot_date, trim(seizing_entity) <> '' AS seized, seizing_entity AS now_entity,
+          lag(trim(seizing_entity) <> '') OVER (PARTITION BY reg_key ORDER BY snapshot_date) AS was,
+          lag(seizing_entity) OVER (PARTITION BY reg_key ORDER BY snapshot_date) AS before_entity
+        FROM reps)
+SELECT reg_key, snapshot_date AS changed_on,
+  CASE WHEN seized THEN 'seized' ELSE 'lifted' END AS event,
+  CASE WHEN seized THEN now_entity ELSE before_entity END AS seizing_entity
+FROM s WHERE was IS NOT NULL AND seized <> was
+"""

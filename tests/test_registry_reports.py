@@ -30,6 +30,9 @@ CASES = [
     (jobs.backfilled_files, sql.BACKFILLED_FILES_SQL),
     (jobs.landing_lag_by_day, sql.LANDING_LAG_BY_DAY_SQL),
     (jobs.missing_snapshots, sql.MISSING_SNAPSHOTS_SQL),
+    (jobs.lessee_portfolio, sql.LESSEE_PORTFOLIO_SQL),
+    (jobs.airfield_moves, sql.AIRFIELD_MOVES_SQL),
+    (jobs.seizure_events, sql.SEIZURE_EVENTS_SQL),
 ]
 
 
