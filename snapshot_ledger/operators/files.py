@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapshot_ledger.functions.dates import snapshot_date
 from snapshot_ledger.functions.keys import section_of
 
-_INFO = ("year", "month", "day", "size_bytes", "header", "delimiter", "encoding")
+_PARTS = ("year", "month", "day")
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -28,9 +28,13 @@ def current_files(files: DataFrame) -> DataFrame:
     )
 
 
-def current_file_info(files: DataFrame) -> DataFrame:
-    """Current files with their partition values, snapshot_date and section."""
-    present = [c for c in _INFO if c in files.columns]
+def current_file_info(files: DataFrame, extra=()) -> DataFrame:
+    """Current files with their partition values, snapshot_date and section.
+
+    Only the pick's own columns (and ``extra`` ones, such as the header) ride
+    through the aggregate, so the common path stays narrow.
+    """
+    present = [c for c in (*_PARTS, *extra) if c in files.columns]
     g = files.groupBy("path").agg(F.max(F.struct("landed_at", "file_id", *present)).alias("cur"))
     out = g.select("path", *[F.col(f"cur.{c}").alias(c) for c in ("file_id", "landed_at", *present)])
     return out.withColumn("snapshot_date", snapshot_date(F.col("year"), F.col("month"), F.col("day"))).withColumn(

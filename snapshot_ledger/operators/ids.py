@@ -16,12 +16,16 @@ def assign_ids(df: DataFrame, order_cols, start: int, id_col: str = "id") -> Dat
     (count per partition, then number rows) see the same split. The per-partition
     offsets are one row per partition and are broadcast back. Rows equal on
     ``order_cols`` are interchangeable, so the (id, row) pairs do not depend on
-    how the input was partitioned.
+    how the input was partitioned; a tie-breaker lets the range partitioner
+    split a record repeated many times across tasks.
     """
     checkpoint_root(df.sparkSession)
     cols = df.columns
+    # Identical rows get distinct tie-breakers so range partitioning can split a hot record.
     staged = (
-        df.orderBy(*order_cols)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order_cols, "_tie")
+        .drop("_tie")
         .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
         .checkpoint()
     )

@@ -55,6 +55,11 @@ class RegistryData:
         """Current files with partition values, snapshot_date and section."""
         return files_ops.current_file_info(self.files)
 
+    @cached_property
+    def current_with_dialect(self) -> DataFrame:
+        """Current files with their size, header line, delimiter and encoding as well."""
+        return files_ops.current_file_info(self.files, extra=("size_bytes", "header", "delimiter", "encoding"))
+
     @cached_property
     def current_rows(self) -> DataFrame:
         """registry_rows of current files, with snapshot_date, landed_at, section and path."""

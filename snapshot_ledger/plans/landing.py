@@ -32,7 +32,7 @@ def header_names(files: DataFrame) -> DataFrame:
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Column names of the landed files with a position and an inferred type, as a crawler derives them."""
     reg = RegistryData(spark, folder)
-    names = header_names(reg.current.select("file_id", "landed_at", "header", "delimiter"))
+    names = header_names(reg.current_with_dialect.select("file_id", "landed_at", "header", "delimiter"))
     first = names.groupBy("column_name").agg(F.min(F.struct("landed_at", "file_id", "pos")).alias("f")).select(
         "column_name", F.col("f.pos").alias("pos")
     )
@@ -73,7 +73,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     reg = RegistryData(spark, folder)
     pinned = {r.source.strip().lower(): r.position for r in reg.spec.rules}
     pin_map = F.create_map(*[x for k, v in pinned.items() for x in (F.lit(k), F.lit(v))])
-    files = reg.current.select("file_id", F.transform(F.split("header", F.col("delimiter")), lambda s: F.lower(F.trim(s))).alias("names"))
+    files = reg.current_with_dialect.select("file_id", F.transform(F.split("header", F.col("delimiter")), lambda s: F.lower(F.trim(s))).alias("names"))
     seen = files.select("file_id", F.posexplode("names").alias("p", "column_name")).select(
         "file_id", "column_name", (F.col("p") + 1).cast("int").alias("position"), F.element_at(pin_map, F.col("column_name")).alias("_pin")
     )
