@@ -7,42 +7,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshot_ledger.session import checkpoint_root
+
 
 def _misra_gries(key: str, k: int):
     """Per-partition Misra-Gries summary with ``k`` counters over Arrow batches.
 
     Each reported count undercounts by at most (rows in the partition)/(k+1),
-    and every key above that share of the partition is reported.
+    and every key above that share of the partition is reported. A final row
+    with a NULL key carries the partition's row count.
     """
 
     def summarise(batches):
         counters: dict = {}
+        rows = 0
         for pdf in batches:
-            for value, n in pdf[key].dropna().value_counts().items():
+            values = pdf[key].dropna()
+            rows += len(values)
+            for value, n in values.value_counts().items():
                 counters[value] = counters.get(value, 0) + int(n)
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({key: list(counters.keys()), "count": list(counters.values())})
+        keys = [*counters.keys(), None]
+        counts = [*counters.values(), rows]
+        yield pd.DataFrame({key: pd.Series(keys, dtype=object), "count": pd.Series(counts, dtype="int64")})
 
     return summarise
 
 
-def heavy_hitters(df: DataFrame, key: str, top: int = 20, counters: int = 1000, min_share: float = 0.0) -> DataFrame:
-    """The ``top`` most frequent values of ``key`` with exact counts, using bounded memory.
+def heavy_hitters(df: DataFrame, key: str, top: int = 20, counters: int = 20_000, min_share: float = 0.0) -> DataFrame:
+    """The ``top`` most frequent non-NULL values of ``key`` with counts, in one pass and bounded memory.
 
-    Misra-Gries summaries per partition are merged by summing (error at most
-    N/(counters+1) per key), the strongest 2*top candidates are recounted
-    exactly with a broadcast semi join, and the best ``top`` are kept.
+    Misra-Gries summaries of ``counters`` entries per task are merged by
+    summing, so each estimate undercounts by at most N/(counters+1) (N rows
+    in all) and never overcounts; with 20,000 counters that is 0.005% of N.
+    Keys whose estimate reaches ``min_share`` of N are ranked and the best
+    ``top`` kept.
     """
     schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("count", T.LongType())])
-    merged = df.select(key).mapInPandas(_misra_gries(key, counters), schema).groupBy(key).agg(F.sum("count").alias("c"))
-    candidates = merged.orderBy(F.col("c").desc(), F.col(key)).limit(2 * top).select(key)
-    exact = df.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    ranked = exact.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    ranked = ranked.where(F.col("count") >= F.lit(min_share) * F.col("_total"))
-    return ranked.orderBy(F.col("count").desc(), F.col(key)).limit(top).select(key, "count")
+    merged = df.select(key).mapInPandas(_misra_gries(key, counters), schema).groupBy(key).agg(F.sum("count").alias("count"))
+    # At most counters x tasks rows, read twice below: materialise once.
+    checkpoint_root(df.sparkSession)
+    merged = merged.checkpoint()
+    total = merged.where(F.col(key).isNull()).select(F.col("count").alias("_total"))
+    found = merged.where(F.col(key).isNotNull())
+    kept = found.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
+    kept = kept.where(F.col("count") >= F.lit(min_share) * F.col("_total"))
+    return kept.orderBy(F.col("count").desc(), F.col(key)).limit(top).select(key, "count")
 
 
 def sample_per_group(df: DataFrame, group: str, fraction: float, seed: int, identity) -> DataFrame:
