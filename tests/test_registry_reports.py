@@ -39,3 +39,26 @@ CASES = [
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf001, job, statement):
     assert_same(job(spark, sf001), duck(sf001), statement)
+
+
+def test_upserting_snapshots_in_order_equals_the_merge(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from snapshot_ledger.operators import registry as ops
+    from snapshot_ledger.plans.context import RegistryData
+    from tests.conftest import rows_of_spark
+
+    reg = RegistryData(spark, sf0001)
+    cols = reg.spec.targets
+    reps = ops.representatives(reg.keyed, cols).cache()
+    dates = sorted(r.snapshot_date for r in reps.select("snapshot_date").distinct().collect())[:6]
+    current = None
+    for d in dates:
+        snap = reps.where(F.col("snapshot_date") == d)
+        if current is None:
+            current = snap.select("reg_key", *cols, F.col("snapshot_date").alias("first_seen"), F.col("snapshot_date").alias("last_seen"))
+        else:
+            current = ops.upsert_current(current, snap, cols)
+    merged = ops.merge_current(reps.where(F.col("snapshot_date").isin(dates)), cols)
+    out = ["reg_key", *cols, "first_seen", "last_seen"]
+    assert rows_of_spark(current, out) == rows_of_spark(merged, out)
