@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,34 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
         spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable by the executors' Python workers (once per context).
+
+    The package folder is zipped into a fresh temporary file and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    key = (id(sc), os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(os.path.abspath(package_dir))
+    fd, archive = tempfile.mkstemp(prefix=f"{name}-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
