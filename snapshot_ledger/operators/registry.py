@@ -101,5 +101,9 @@ def not_blank(col: Column) -> Column:
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast equi-join on a constant)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Attach the columns of a one-row frame (an aggregate) to every row, as scalar subqueries.
+
+    Each subquery runs once and its value is used like a literal, so no join
+    is planned; an empty frame gives NULL.
+    """
+    return df.withColumns({c: scalar.select(c).scalar() for c in scalar.columns})

@@ -52,8 +52,7 @@ def heavy_hitters(df: DataFrame, key: str, top: int = 20, counters: int = 20_000
     merged = merged.checkpoint()
     total = merged.where(F.col(key).isNull()).select(F.col("count").alias("_total"))
     found = merged.where(F.col(key).isNotNull())
-    kept = found.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    kept = kept.where(F.col("count") >= F.lit(min_share) * F.col("_total"))
+    kept = found.where(F.col("count") >= F.lit(min_share) * total.scalar())
     return kept.orderBy(F.col("count").desc(), F.col(key)).limit(top).select(key, "count")
 
 

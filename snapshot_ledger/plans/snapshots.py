@@ -14,6 +14,7 @@ from snapshot_ledger.functions.dates import snapshot_date as snapshot_date_of
 from snapshot_ledger.functions.keys import strip_ws
 from snapshot_ledger.operators import dedup, files as files_ops, partitions as parts_ops
 from snapshot_ledger.operators.mapping import any_violation, length_violations, mapped_columns
+from snapshot_ledger.operators.registry import with_scalar
 from snapshot_ledger.plans.context import RegistryData
 from snapshot_ledger.spec import NULLS_EQUAL
 
@@ -100,7 +101,7 @@ def new_versions(spark: SparkSession, folder: str) -> DataFrame:
     keys = reg.spec.targets
     batch = reg.in_latest(reg.mapped)
     latest_date = reg.latest.select(F.col("snapshot_date").alias("_latest"))
-    existing = reg.mapped.join(F.broadcast(latest_date), F.col("snapshot_date") < F.col("_latest"), "inner")
+    existing = with_scalar(reg.mapped, latest_date).where(F.col("snapshot_date") < F.col("_latest"))
     return dedup.new_records(batch.select(*keys), existing.select(*keys), keys)
 
 

@@ -64,8 +64,7 @@ def run_failure_alarm(events: DataFrame, order_col: str, sink: str, checkpoint:
             prior = spark.createDataFrame([(None,)], "_prior timestamp")
         # One micro-batch is bounded by the trigger size, so its arrival order is ranked in one window.
         before = Window.orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = batch.withColumn("_pm", F.max("ts").over(before))
-        ranked = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(prior.withColumn("_one", F.lit(1))), "_one")
+        ranked = batch.withColumn("_pm", F.max("ts").over(before)).withColumn("_prior", prior.scalar())
         bound = F.greatest(F.col("_pm"), F.col("_prior"))
         on_time = ranked.where(bound.isNull() | (F.col("ts") >= bound - F.expr(f"INTERVAL {delay_minutes} MINUTES")))
         failures = on_time.where(F.col("state").isin(*states))
