@@ -48,17 +48,36 @@ def first_copies(df: DataFrame, keys, nulls: str = NULLS_DISTINCT) -> DataFrame:
     return df.where(~has_null(keys)).dropDuplicates(keys).unionByName(df.where(has_null(keys)))
 
 
-def new_records(batch: DataFrame, existing: DataFrame, keys, nulls: str = NULLS_DISTINCT) -> DataFrame:
+# Largest number of distinct batch record hashes broadcast to prefilter the existing side (8 bytes each).
+PREFILTER_MAX_KEYS = 4_000_000
+
+
+def new_records(batch: DataFrame, existing: DataFrame, keys, nulls: str = NULLS_DISTINCT,
+                prefilter_max_keys: int | None = PREFILTER_MAX_KEYS) -> DataFrame:
     """Batch rows that equal no existing row.
 
     The existing side is reduced to its distinct non-NULL key tuples first
     (partial aggregation before the shuffle); the anti join then reuses that
-    hash partitioning, so each side is shuffled once.
+    hash partitioning, so each side is shuffled once. When the batch holds at
+    most ``prefilter_max_keys`` distinct records (checked with a count), the
+    64-bit hashes of its records are broadcast and existing rows whose hash is
+    absent are dropped before the shuffle: they cannot match, and a hash
+    collision only keeps a row the exact comparison then handles. The existing
+    side is typically much larger than one batch, so this bounds the shuffle
+    by the batch instead of the history.
     """
     keys = list(keys)
     if nulls == NULLS_EQUAL:
-        ex = existing.select(*keys).distinct()
+        ex = existing.select(*keys)
+    else:
+        ex = existing.where(~has_null(keys)).select(*keys)
+    if prefilter_max_keys:
+        record_hash = F.xxhash64(*[F.coalesce(F.col(k), F.lit("\u0000null")) for k in keys])
+        hashes = batch.select(record_hash.alias("_h")).distinct()
+        if hashes.limit(prefilter_max_keys + 1).count() <= prefilter_max_keys:
+            ex = ex.join(F.broadcast(hashes), record_hash == F.col("_h"), "left_semi")
+    ex = ex.distinct()
+    if nulls == NULLS_EQUAL:
         cond = [batch[k].eqNullSafe(ex[k]) for k in keys]
         return batch.join(ex, cond, "left_anti")
-    ex = existing.where(~has_null(keys)).select(*keys).distinct()
     return batch.join(ex, keys, "left_anti")
