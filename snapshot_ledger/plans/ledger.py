@@ -52,6 +52,10 @@ def _exists(path: str) -> bool:
     return os.path.exists(path.removeprefix("file:"))
 
 
+def _record_hash(cols):
+    return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cols])
+
+
 def batch_id_of(date_col) -> "F.Column":
     """Batch id of a snapshot date: the number yyyymmdd."""
     return F.date_format(date_col, "yyyyMMdd").cast("bigint")
@@ -210,13 +214,15 @@ class Ledger:
             rows = rows.join(F.broadcast(ats), "batch_id").withColumnRenamed("at", "_at")
         if "_order" not in rows.columns:
             rows = rows.withColumn("_order", F.col("batch_id"))
-        rows = rows.select("batch_id", "_order", "_at", *cols)
-        order = ["batch_id", "_order", *cols]
+        # A record hash ahead of the text columns settles nearly every sort comparison on one long;
+        # the columns still break ties, so the order stays a function of the rows.
+        rows = rows.select("batch_id", "_order", "_at", *cols).withColumn("_rh", _record_hash(cols))
+        order = ["batch_id", "_order", "_rh", *cols]
         # The id pass checkpoints the numbered rows; the versions are derived from that copy,
         # so the input is computed once per pass.
         staged = assign_ids(rows, order, h_start)
         hist = staged.select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
-        rows = staged.drop("id")
+        rows = staged.drop("id", "_rh")
 
         # First sighting inside the pass: the earliest row holding each record.
         first = F.min(F.struct("batch_id", "_order", "_at")).alias("_f")
@@ -225,7 +231,7 @@ class Ledger:
         else:
             nn = rows.where(~dedup.has_null(cols)).groupBy(*cols).agg(first)
             cand = nn.unionByName(rows.where(dedup.has_null(cols)).select(*cols, F.struct("batch_id", "_order", "_at").alias("_f")))
-        cand = cand.select(*cols, "_f.batch_id", "_f._order", "_f._at")
+        cand = cand.select(*cols, "_f.batch_id", "_f._order", "_f._at").withColumn("_rh", _record_hash(cols))
         fresh = dedup.new_records(cand, existing.select(*cols), cols, self.nulls)
         vers = assign_ids(fresh, order, v_start).select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
 
