@@ -83,14 +83,23 @@ def registration_timeline(spark: SparkSession, folder: str) -> DataFrame:
     reg = RegistryData(spark, folder)
     cols = reg.spec.targets
     k = reg.keyed.where((F.col("reg_key") != "") & F.col("snapshot_date").isNotNull())
-    # Repeated lines and rows seen in several files collapse before the distinct counts.
+    # Repeated lines and rows seen in several files collapse first; the three counts then
+    # aggregate that one shuffled result (the exchange is reused), each ending partitioned
+    # by reg_key, so they join without another shuffle.
     d = k.select("reg_key", "snapshot_date", *cols).distinct()
-    return d.groupBy("reg_key").agg(
+    span = d.groupBy("reg_key").agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),
         F.countDistinct("snapshot_date").alias("snapshots"),
-        F.countDistinct(F.struct(*cols)).alias("versions"),
-        F.countDistinct(party_key(F.col("owner_lessor"))).alias("owners"),
+    )
+    versions = d.select("reg_key", *cols).distinct().groupBy("reg_key").agg(F.count(F.lit(1)).alias("versions"))
+    owners = (
+        d.select("reg_key", "owner_lessor").distinct()
+        .select("reg_key", party_key(F.col("owner_lessor")).alias("owner_key")).distinct()
+        .groupBy("reg_key").agg(F.count(F.lit(1)).alias("owners"))
+    )
+    return span.join(versions, "reg_key").join(owners, "reg_key").select(
+        "reg_key", "first_seen", "last_seen", "snapshots", "versions", "owners"
     )
 
 
