@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshot_ledger.operators import dedup
 from snapshot_ledger.operators.ids import assign_ids as assign_ids_op
 from snapshot_ledger.operators.mapping import require_lengths, split_loadable
 from snapshot_ledger.plans.context import RegistryData
@@ -166,3 +167,31 @@ def write_jdbc(spark: SparkSession, folder: str, url: str | None = None, table:
     back = jdbc.read_jdbc(spark, url, table, props)
     by_upper = {c.upper(): c for c in back.columns}
     return back.select(*[F.col(by_upper.get(c.upper(), c)).alias(c) for c in cols])
+
+
+def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the ledger and check it per batch: history rows against loadable rows, new versions,
+    and versions that duplicate another version (zero when the uniqueness rule holds)."""
+    reg = RegistryData(spark, folder)
+    cols = reg.spec.targets
+    ledger = rebuild(reg, scratch_dir(spark, "ledger"))
+    rows, _ = snapshot_batches(reg)
+    loadable = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("loadable_rows"))
+    history = ledger.history().groupBy("batch_id").agg(F.count(F.lit(1)).alias("history_rows"))
+    versions = ledger.versions()
+    new = versions.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_versions"))
+    complete = versions.where(~dedup.has_null(cols))
+    copies = complete.groupBy(*cols).agg(F.min("batch_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    dups = (
+        complete.join(copies.where(F.col("_n") > 1), cols)
+        .where(F.col("batch_id") != F.col("_first"))
+        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("duplicate_versions"))
+    )
+    out = loadable.join(history, "batch_id", "full_outer").join(new, "batch_id", "left").join(dups, "batch_id", "left")
+    return out.select(
+        "batch_id",
+        F.coalesce("loadable_rows", F.lit(0)).alias("loadable_rows"),
+        F.coalesce("history_rows", F.lit(0)).alias("history_rows"),
+        F.coalesce("new_versions", F.lit(0)).alias("new_versions"),
+        F.coalesce("duplicate_versions", F.lit(0)).alias("duplicate_versions"),
+    )

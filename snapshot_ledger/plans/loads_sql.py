@@ -64,3 +64,14 @@ fresh AS (
 SELECT (SELECT a.at FROM ats a, latest p WHERE a.batch_id = CAST(strftime(p.snapshot_date, '%Y%m%d') AS BIGINT)) AS timestamp,
   {COLS} FROM fresh
 """
+
+LEDGER_AUDIT_SQL = LOADABLE + f"""
+, per AS (SELECT batch_id, count(*) AS n FROM loadable GROUP BY batch_id),
+first AS (
+  SELECT min(batch_id) AS batch_id FROM loadable WHERE serial_number IS NOT NULL GROUP BY {COLS}
+  UNION ALL SELECT batch_id FROM loadable WHERE serial_number IS NULL),
+nv AS (SELECT batch_id, count(*) AS n FROM first GROUP BY batch_id)
+SELECT per.batch_id, per.n AS loadable_rows, per.n AS history_rows, coalesce(nv.n, 0) AS new_versions,
+  0 AS duplicate_versions
+FROM per LEFT JOIN nv USING (batch_id)
+"""

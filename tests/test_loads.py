@@ -31,8 +31,9 @@ def _ids_dense(df, start=0):
         (snapshots.validate_registry_rows, sql.VALIDATE_REGISTRY_ROWS_SQL),
         (loads.append_history, sql.APPEND_HISTORY_SQL),
         (loads.write_jdbc, sql.WRITE_JDBC_SQL),
+        (loads.ledger_audit, sql.LEDGER_AUDIT_SQL),
     ],
-    ids=["check_lengths", "validate_registry_rows", "append_history", "write_jdbc"],
+    ids=["check_lengths", "validate_registry_rows", "append_history", "write_jdbc", "ledger_audit"],
 )
 def test_job_matches_sql(spark, sf001, job, statement):
     assert_same(job(spark, sf001), duck(sf001), statement)
