@@ -20,6 +20,7 @@ BLOCK_BYTES = 16 << 20
 #: Words of one index.
 SHARD_WORDS = 1 << 19
 
+REPORT = ("n_words", "n_hit", "hit_items", "hit_spans")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
@@ -119,14 +120,13 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, id: str = "item_id", tex
     an empty benchmark hits nothing; repeated rows are judged alike; items without an id count
     through their words only.
     """
-    own = ("n_words", "n_hit", "hit_items", "hit_spans")
     types = (T.LongType(), T.LongType(), T.ArrayType(T.StringType()), SPANS)
     items = benchmark.select(F.col(id).cast("string").alias("item"), F.col(phrase).alias("phrase")).where(F.octet_length("phrase") > 0)
     size = items.select(F.sum(F.octet_length("phrase") + 64)).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    out = docs.drop(*own).withColumns({n: F.lit(None).cast(t) for n, t in zip(own, types, strict=True)})
-    fields = docs.drop(*own).schema.fields
-    schema = T.StructType([*fields, *(T.StructField(n, t) for n, t in zip(own, types, strict=True))])
+    out = docs.drop(*REPORT).withColumns({n: F.lit(None).cast(t) for n, t in zip(REPORT, types, strict=True)})
+    fields = docs.drop(*REPORT).schema.fields
+    schema = T.StructType([*fields, *(T.StructField(n, t) for n, t in zip(REPORT, types, strict=True))])
     for b in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item", "phrase"), F.lit(blocks)) == b).distinct()
         phrases = Phrases([(r["item"], r["phrase"]) for r in chosen.collect()], window)
@@ -167,6 +167,22 @@ def _scanner(shared, text: str, kept: int):
     return scan
 
 
+def clean_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` with the spans that ``find_phrases`` reports cut out of their texts.
+
+    A line of spans is cut from the first letter of its first word to the last of its last one. Null
+    texts stay null, and texts without a hit stay as they are.
+    """
+    found = find_phrases(docs.withColumnsRenamed({c: f"_{c}" for c in REPORT}), benchmark, text=text, window=window)
+    raw = F.col(text).cast("binary")
+    # What stands before each span and after the last one.
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("hit_spans.end"))
+    starts = F.concat(F.col("hit_spans.start"), F.array(F.octet_length(text).cast("long")))
+    kept = F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda s: F.substring(raw, s["a"].cast("int") + 1, (s["b"] - s["a"]).cast("int")).cast("string"))
+    cut = found.withColumn(text, F.when(F.size("hit_spans") > 0, F.array_join(kept, "")).otherwise(F.col(text)))
+    return cut.drop(*REPORT).withColumnsRenamed({f"_{c}": c for c in REPORT if c in docs.columns}).select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those inside benchmark passages, and a digest of the items they come from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

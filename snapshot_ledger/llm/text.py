@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 19
+CHUNK_ROWS = 1 << 15
 #: An odd multiplier has an inverse modulo 2**64, so the hash of any span follows from two prefix hashes.
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -72,7 +73,7 @@ class Chunk:
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Split a string column into runs of whole texts of about ``limit`` bytes. Null texts are empty."""
+    """Split a string column into runs of whole texts of about ``limit`` bytes and at most 32,768 rows. Null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -82,16 +83,16 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     data = np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8)
     i = 0
     while i < n:
-        j = min(n, max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1))
+        j = min(n, i + CHUNK_ROWS, max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1))
         yield Chunk(i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
 
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 #: Digits, letters and every byte of a non-ASCII character belong to words.
-_IN_WORD = np.zeros(256, bool)
-_IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
+IN_WORD = np.zeros(256, bool)
+IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
 
 
 @dataclass
@@ -110,8 +111,8 @@ class Words:
 
 def words(chunk: Chunk) -> Words:
     """Runs of digits, letters (A-Z as a-z) and non-ASCII characters; none crosses into the next text."""
-    data = _LOWER[chunk.data]
-    inside = _IN_WORD[data]
+    data = LOWER[chunk.data]
+    inside = IN_WORD[data]
     n = len(data)
     edge = np.zeros(n + 1, bool)
     edge[chunk.offsets] = True
