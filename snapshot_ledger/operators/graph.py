@@ -8,32 +8,27 @@ from pyspark.sql import functions as F
 from snapshot_ledger.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component = least node id of the node's connected component.
 
-    Min-label propagation with pointer jumping, iterated to a fixed point:
-    each round a node takes the least label among itself and its neighbours,
-    then the label of its label. At the fixed point labels are constant on
-    every component and equal its least node. Labels are checkpointed each
-    round to cut lineage; every step is a join or an aggregation, so a hub
-    node is handled by partial aggregation and AQE's skew-join split.
+    Alternates two steps until the edges no longer change. The large-star step links the greater
+    neighbours of every node to its least neighbour, the small-star step does so with the lesser
+    ones. Both keep components together, and long chains shrink to stars within a number of
+    passes that grows with the logarithm of their length. ``edges`` has ``src`` and ``dst``;
+    loops, repeated edges and edges with a null count for nothing. Every step is an aggregation
+    and a join, so a hub node is handled by partial aggregation and the skew-join split. Edges
+    are checkpointed in each pass, which cuts the lineage and outlives lost executors.
     """
     checkpoint_root(nodes.sparkSession)
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = nodes.select(F.col("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = e.join(labels.select(F.col("node").alias("v"), F.col("label").alias("lv")), "v").groupBy("u").agg(
-            F.min("lv").alias("m")
-        )
-        step = labels.join(nbr.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
-        )
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    stars = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"), "src", "dst")
+    stars = stars.where(F.col("src") != F.col("dst")).select("u", "v").distinct().checkpoint()
+    state = None
+    while state != (state := stars.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()):
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lesser = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lesser, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        stars = small.select("e.u", F.col("e.m").alias("v")).where(F.col("u") != F.col("v")).distinct().checkpoint()
+    found = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.select("node").distinct().join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
