@@ -123,33 +123,42 @@ def _similar(threshold: float):
     return keep
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (src, dst) whose shingle sets are similar enough."""
+    of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_shingles"))
+    compared = pairs.join(of("src"), "src").join(of("dst"), "dst").select("src", "dst", "src_shingles", "dst_shingles")
+    return compared.mapInArrow(_similar(threshold), "src long, dst long")
+
+
 def _linked(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links between texts of a common bucket, enough of them to connect all that are similar.
 
-    First every text is compared with one text of each of its buckets. Copies join up that way in
-    linear work. Buckets that still hold texts of several classes are compared further: with up to
-    32 texts of the bucket, then 1,024 and so on, each time only across classes, until every such
-    pair has been compared. So no pair that shares a bucket is left out, however large the bucket.
+    First every text is compared with one other: of those it shares a bucket with, the one whose
+    buckets are fullest. In a group of copies that is the text they all stem from, so even a large
+    group joins up in linear work. Buckets that still hold texts of several classes are compared
+    further: texts outside the bucket's largest class with one text of another class, then with up
+    to 32, with 1,024 and so on, until every such pair has been compared. So no pair that shares a
+    bucket is left out, however large the bucket.
     """
-    links, width = None, 1
+    sizes = members.groupBy("bucket").agg(F.count("node").alias("n"))
+    central = members.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("n").alias("n"), (-F.col("node")).alias("minus")).alias("rank"))
+    heads = members.join(central, "node").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    nearest = members.join(heads, "bucket").groupBy(F.col("node").alias("src")).agg((-F.max("rank")["minus"]).alias("dst"))
+    links = _verified(nearest.where("src <> dst"), sets, threshold).checkpoint()
+    width = 1
     while True:
-        if links is None:
-            at = members.withColumn("class", F.col("node"))
-        else:
-            at = members.join(connected_components(members.select("node"), links), "node").withColumnRenamed("component", "class")
-        open_ = at.groupBy("bucket").agg(F.count("node").alias("n"), F.min("class").alias("a"), F.max("class").alias("b")).where("a <> b").select("bucket", "n")
+        at = members.join(connected_components(members.select("node"), links), "node").withColumnRenamed("component", "class")
+        classes = at.groupBy("bucket", "class").agg(F.count("node").alias("n"))
+        open_ = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.count("n").alias("kinds"), F.max_by("class", F.col("n")).alias("main")).where("kinds > 1").drop("kinds")
         at = at.join(open_, "bucket").checkpoint()
         largest = at.agg(F.max("n")).first()[0]
         if largest is None:
             return links
         slot = F.when(F.col("n") <= width, F.col("node")).otherwise(F.pmod(F.xxhash64("node", F.lit(width)), F.lit(width)))
         heads = at.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "class")).alias("head")).select("bucket", "head")
-        pairs = at.join(heads, "bucket").where(F.col("class") != F.col("head.class"))
+        pairs = at.where(F.col("class") != F.col("main")).join(heads, "bucket").where(F.col("class") != F.col("head.class"))
         pairs = pairs.select(F.greatest("node", "head.node").alias("src"), F.least("node", "head.node").alias("dst")).distinct()
-        of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_shingles"))
-        compared = pairs.join(of("src"), "src").join(of("dst"), "dst").select("src", "dst", "src_shingles", "dst_shingles")
-        new = compared.mapInArrow(_similar(threshold), "src long, dst long")
-        links = (new if links is None else links.unionByName(new)).checkpoint()
+        links = links.unionByName(_verified(pairs, sets, threshold)).checkpoint()
         if largest <= width:
             return links
         width *= 32
@@ -169,8 +178,6 @@ def _text_classes(docs: DataFrame, id: str, text: str, threshold: float) -> tupl
     whole = keyed.alias("k").join(wanted.alias("w"), (F.col("k.key") == F.col("w.key")) & F.col("k.id").eqNullSafe(F.col("w.id")))
     sets = whole.select("w.node", "k.text").mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
     links = _linked(members, sets, threshold)
-    if links is None:
-        return rows, texts.select("key", "node", "id", F.col("node").alias("class"))
     found = connected_components(texts.select("node"), links).withColumnRenamed("component", "class")
     return rows, texts.join(found, "node").select("key", "node", "id", "class")
 

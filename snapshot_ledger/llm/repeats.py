@@ -18,7 +18,7 @@ LENGTH = 200
 #: Strings that repeat share an anchor, the smallest 40-byte fingerprint in them.
 ANCHOR_BYTES = 40
 #: Bytes of segments that one suffix array is built over, if no single anchor has more.
-ARRAY_BYTES = 3 << 20
+ARRAY_BYTES = 1 << 20
 #: Anchors with more distinct segments are settled by counting strings instead of sorting them in one task.
 CROWDED = 20_000
 
@@ -81,7 +81,7 @@ def maximal_repeats(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     """
     none = (np.zeros(0, np.int64),) * 4
     prefixes = prefix_hashes(text)
-    run = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    run = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     left = offsets[1:][run] - np.arange(len(text))
     start = np.flatnonzero(left >= length)
     if not len(start):
@@ -170,15 +170,24 @@ def _cutter(length: int):
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of the wanted segments of each text."""
+    names = ["anchor", "key", "span", "once", "body"]
+
+    def joined(parts: list, bodies: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.concat_arrays, zip(*parts, strict=True)), pa.array(bodies, pa.binary())], names)
+
     for batch in batches:
-        for i in range(len(batch)):
-            text = batch.column(2)[i].as_buffer()
-            view = memoryview(text) if text is not None else memoryview(b"")
-            wanted = batch.column(3)[i].values
+        parts, bodies, size = [], [], 0
+        for key, text, wanted in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
+            raw, wanted = text.as_buffer().to_pybytes(), wanted.values
             spans = wanted.field("span").to_numpy()
-            bodies = pa.array([view[s >> 16 : (s >> 16) + (s & 0xFFFF)] for s in spans.tolist()], pa.binary())
-            keys = pa.array(np.full(len(spans), batch.column(1)[i].as_py(), np.int64))
-            yield pa.RecordBatch.from_arrays([wanted.field("anchor"), keys, wanted.field("span"), wanted.field("once"), bodies], ["anchor", "key", "span", "once", "body"])
+            parts.append((wanted.field("anchor"), pa.array(np.full(len(spans), key.as_py(), np.int64)), wanted.field("span"), wanted.field("once")))
+            bodies += [raw[s >> 16 : (s >> 16) + (s & 0xFFFF)] for s in spans.tolist()]
+            size += len(raw)
+            if size > ARRAY_BYTES:
+                yield joined(parts, bodies)
+                parts, bodies, size = [], [], 0
+        if parts:
+            yield joined(parts, bodies)
 
 
 def _sorter(length: int):
@@ -257,7 +266,9 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     keyed = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("key"), F.col(text).alias("text"))
     cut = keyed.select("key", "text").mapInArrow(_cutter(length), "anchor long, content long, key long, span long")
     contents = cut.groupBy("content").agg(F.count("key").alias("n"), *(F.first(c).alias(c) for c in ("anchor", "key", "span")))
-    whole = cut.join(contents.where("n > 1").select("content"), "content").select("key", "span")
+    # Both uses of these counts read all columns, so Spark cuts and shuffles the segments once for them.
+    again = contents.where("n > 1 and anchor is not null and key is not null and span is not null").select("content")
+    whole = cut.join(again, "content").select("key", "span")
     shared = contents.groupBy("anchor").agg(F.count("n").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("anchor", "kinds")
     wanted = contents.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "span", (F.col("n") == 1).alias("once"), "kinds")).alias("wanted"))
     # The texts are dealt out by key here and for the result, so Spark shuffles them once.
