@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.casts import is_int64_text
@@ -23,9 +23,14 @@ def land_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_snapshots(spark, root, cols)
 
 
+def header_fields() -> Column:
+    """The header split on its file's delimiter, taken literally and not as a pattern."""
+    return F.split("header", F.concat(F.lit(r"\Q"), "delimiter", F.lit(r"\E")))
+
+
 def header_names(files: DataFrame) -> DataFrame:
     """(file_id, landed_at, pos, column_name): each file's header split on its delimiter, trimmed, lower-cased."""
-    split = files.select("file_id", "landed_at", F.posexplode(F.split(F.col("header"), F.col("delimiter"))).alias("p", "raw"))
+    split = files.select("file_id", "landed_at", F.posexplode(header_fields()).alias("p", "raw"))
     return split.select("file_id", "landed_at", (F.col("p") + 1).cast("int").alias("pos"), F.lower(F.trim("raw")).alias("column_name"))
 
 
@@ -73,7 +78,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     reg = RegistryData(spark, folder)
     pinned = {r.source.strip().lower(): r.position for r in reg.spec.rules}
     pin_map = F.create_map(*[x for k, v in pinned.items() for x in (F.lit(k), F.lit(v))])
-    files = reg.current_with_dialect.select("file_id", F.transform(F.split("header", F.col("delimiter")), lambda s: F.lower(F.trim(s))).alias("names"))
+    files = reg.current_with_dialect.select("file_id", F.transform(header_fields(), lambda s: F.lower(F.trim(s))).alias("names"))
     seen = files.select("file_id", F.posexplode("names").alias("p", "column_name")).select(
         "file_id", "column_name", (F.col("p") + 1).cast("int").alias("position"), F.element_at(pin_map, F.col("column_name")).alias("_pin")
     )

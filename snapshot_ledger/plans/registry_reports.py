@@ -18,8 +18,9 @@ def _reps(reg: RegistryData) -> DataFrame:
 
 
 def _latest_reps(reg: RegistryData) -> DataFrame:
+    """Representatives of the latest snapshot only: other dates are dropped before rows are compared."""
     latest = reg.latest.select("snapshot_date")
-    return _reps(reg).join(F.broadcast(latest), "snapshot_date", "left_semi")
+    return ops.representatives(reg.keyed.join(F.broadcast(latest), "snapshot_date", "left_semi"), reg.spec.targets)
 
 
 def current_registry_merge(spark: SparkSession, folder: str) -> DataFrame:

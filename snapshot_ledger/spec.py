@@ -56,9 +56,7 @@ def spec_from_mapping(mapping: DataFrame, **options) -> LoadSpec:
     The mapping is configuration of a fixed, small size, so it is read to the
     driver once to compile the projection.
     """
-    rows = mapping.select("position", "source_column", "target_column", "target_type", "max_length").limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("a column mapping of more than 10,000 entries is not configuration")
+    rows = mapping.select("position", "source_column", "target_column", "target_type", "max_length").collect()
     rules = tuple(
         ColumnRule(int(r.position), r.source_column, r.target_column, r.target_type, r.max_length)
         for r in sorted(rows, key=lambda r: r.position)
