@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_ledger.llm.text import Chunk, chunks, mix, shingles, words
@@ -18,6 +18,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Pairs of similarity 0.8 share a band with a chance of 0.99993, pairs of 0.3 with one of 0.06.
 BANDS, ROWS = 24, 5
+#: A shingle of at most so many texts is rare: the pairs that have it in common are listed.
+RARE = 8
 _LOW = np.uint64(0xFFFF)
 
 
@@ -110,7 +112,9 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shingle, text = weighted_shingles(part)
             bounds = np.searchsorted(text, np.arange(n + 1))
             sets = [shingle[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, n), pa.array(sets, pa.binary())], ["node", "shingles"])
+            weight = np.bincount(text, weights(shingle), n)
+            columns = [batch.column(0).slice(part.first, n), pa.array(sets, pa.binary()), pa.array(weight), pa.array(weight == np.diff(bounds))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "weight", "plain"])
 
 
 def _similar(threshold: float):
@@ -130,38 +134,71 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return compared.mapInArrow(_similar(threshold), "src long, dst long")
 
 
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, found in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            names = (np.frombuffer(found.as_buffer(), np.uint64) >> np.uint64(16)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), node, np.int64)), pa.array(names)], ["node", "name"])
+
+
+def _rare_groups(sets: DataFrame) -> DataFrame:
+    """Texts that have shingles of at most RARE texts in common (``nodes``), and how many such shingles (``n``)."""
+    names = sets.select("node", "shingles").mapInArrow(_names, "node long, name long")
+    rare = names.groupBy("name").agg(F.count("node").alias("n")).where(F.col("n") <= RARE).select("name")
+    groups = names.join(rare, "name").groupBy("name").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    return groups.groupBy("nodes").agg(F.count("name").alias("n"))
+
+
+def _can_match(a: str, b: str, common: Column, threshold: float) -> Column:
+    """Whether the similarity of two texts can reach the threshold if they have only ``common`` rare shingles in common.
+
+    The other rare shingles of each are missing from its partner. Let p and q be what is left of the
+    weights x and y without them: then the similarity is at most 1 / (x/p + y/q - 1), and without
+    repeated shingles at most min(p, q) / (x + y - min(p, q)).
+    """
+    x, y = F.col(f"{a}.weight"), F.col(f"{b}.weight")
+    p, q = x - F.col(f"{a}.rare") + common, y - F.col(f"{b}.rare") + common
+    least = F.least(p, q)
+    plain = F.col(f"{a}.plain") & F.col(f"{b}.plain")
+    limit = threshold - 1e-9
+    return (least > 0) & (p * q >= limit * (x * q + y * p - p * q)) & (~plain | (least >= limit * (x + y - least)))
+
+
 def _linked(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links between texts of a common bucket, enough of them to connect all that are similar.
 
     First every text is compared with one other: of those it shares a bucket with, the one whose
     buckets are fullest. In a group of copies that is the text they all stem from, so even a large
-    group joins up in linear work. Buckets that still hold texts of several classes are compared
-    further: texts outside the bucket's largest class with one text of another class, then with up
-    to 32, with 1,024 and so on, until every such pair has been compared. So no pair that shares a
-    bucket is left out, however large the bucket.
+    group joins up in linear work. What buckets still hold of several classes is compared pair by
+    pair, but for pairs that their rare shingles rule out: an edited copy has shingles that hardly
+    any other text has, and these bound its similarity to all texts that lack them. The bound is
+    exact, so no similar pair that shares a bucket is left out, however large the bucket.
     """
     sizes = members.groupBy("bucket").agg(F.count("node").alias("n"))
     central = members.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("n").alias("n"), (-F.col("node")).alias("minus")).alias("rank"))
     heads = members.join(central, "node").groupBy("bucket").agg(F.max("rank").alias("rank"))
     nearest = members.join(heads, "bucket").groupBy(F.col("node").alias("src")).agg((-F.max("rank")["minus"]).alias("dst"))
     links = _verified(nearest.where("src <> dst"), sets, threshold).checkpoint()
-    width = 1
-    while True:
-        at = members.join(connected_components(members.select("node"), links), "node").withColumnRenamed("component", "class")
-        classes = at.groupBy("bucket", "class").agg(F.count("node").alias("n"))
-        open_ = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.count("n").alias("kinds"), F.max_by("class", F.col("n")).alias("main")).where("kinds > 1").drop("kinds")
-        at = at.join(open_, "bucket").checkpoint()
-        largest = at.agg(F.max("n")).first()[0]
-        if largest is None:
-            return links
-        slot = F.when(F.col("n") <= width, F.col("node")).otherwise(F.pmod(F.xxhash64("node", F.lit(width)), F.lit(width)))
-        heads = at.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "class")).alias("head")).select("bucket", "head")
-        pairs = at.where(F.col("class") != F.col("main")).join(heads, "bucket").where(F.col("class") != F.col("head.class"))
-        pairs = pairs.select(F.greatest("node", "head.node").alias("src"), F.least("node", "head.node").alias("dst")).distinct()
-        links = links.unionByName(_verified(pairs, sets, threshold)).checkpoint()
-        if largest <= width:
-            return links
-        width *= 32
+
+    at = members.join(connected_components(members.select("node"), links), "node").withColumnRenamed("component", "class")
+    classes = at.groupBy("bucket", "class").agg(F.count("node").alias("n"))
+    mixed = classes.groupBy("bucket").agg(F.count("n").alias("kinds"), F.max_by("class", "n").alias("main")).where("kinds > 1").drop("kinds")
+    at = at.join(mixed, "bucket").checkpoint()
+    texts = at.select("node", "class").distinct()
+    groups = _rare_groups(sets.join(texts, "node")).checkpoint()
+    rare = groups.select(F.explode("nodes").alias("node"), "n").groupBy("node").agg(F.sum("n").alias("rare"))
+    measured = texts.join(sets.select("node", "weight", "plain"), "node").join(rare, "node", "left").fillna(0, ["rare"]).checkpoint()
+
+    pairs = groups.where(F.size("nodes") > 1).select("nodes", "n", F.explode("nodes").alias("src")).select("src", "n", F.explode("nodes").alias("dst"))
+    pairs = pairs.where("src > dst").groupBy("src", "dst").agg(F.sum("n").alias("common"))
+    close = pairs.join(measured.alias("a"), F.col("src") == F.col("a.node")).join(measured.alias("b"), F.col("dst") == F.col("b.node"))
+    close = close.where((F.col("a.class") != F.col("b.class")) & _can_match("a", "b", F.col("common"), threshold)).select("src", "dst")
+
+    sided = at.select("bucket", "node", "main").join(measured, "node").where(F.col("weight") - F.col("rare") >= (threshold - 1e-9) * F.col("weight"))
+    a, b = sided.where(F.col("class") != F.col("main")).alias("a"), sided.alias("b")
+    rest = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class") != F.col("b.class")) & _can_match("a", "b", F.lit(0), threshold))
+    rest = rest.select(F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"))
+    return links.unionByName(_verified(close.unionByName(rest).distinct(), sets, threshold)).checkpoint()
 
 
 def _text_classes(docs: DataFrame, id: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -176,7 +213,7 @@ def _text_classes(docs: DataFrame, id: str, text: str, threshold: float) -> tupl
     members = banded.join(shared, "bucket").checkpoint()
     wanted = members.select("node").distinct().join(texts, "node").select("node", "key", "id")
     whole = keyed.alias("k").join(wanted.alias("w"), (F.col("k.key") == F.col("w.key")) & F.col("k.id").eqNullSafe(F.col("w.id")))
-    sets = whole.select("w.node", "k.text").mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
+    sets = whole.select("w.node", "k.text").mapInArrow(_shingle_sets, "node long, shingles binary, weight double, plain boolean").dropDuplicates(["node"]).checkpoint()
     links = _linked(members, sets, threshold)
     found = connected_components(texts.select("node"), links).withColumnRenamed("component", "class")
     return rows, texts.join(found, "node").select("key", "node", "id", "class")
