@@ -17,7 +17,11 @@ def ensure_utc(spark: SparkSession) -> None:
     Constraint inference is switched off: the mapping projects a dozen
     aliased text expressions, and inferring constraints over them costs
     seconds of optimizer time per plan while adding no useful filter.
+    Batches sent to Python are limited in bytes, unless the session says
+    otherwise: 10,000 long texts at once would fill an executor's memory.
     """
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
