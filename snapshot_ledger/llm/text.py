@@ -86,6 +86,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         j = min(n, i + CHUNK_ROWS, max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1))
         yield Chunk(i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
+    pa.default_memory_pool().release_unused()  # Python workers live on after a task and would keep it
 
 
 LOWER = np.arange(256, dtype=np.uint8)
