@@ -10,11 +10,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from snapshot_ledger.llm import decontamination, near_duplicates, packing, quality, repeats, search, sharding, token_counts, toxicity, url_filters
 from snapshot_ledger.llm.bpe import tokenizer_file
+from snapshot_ledger.llm.text import chunks
 from snapshot_ledger.session import ensure_utc
 from pyspark.sql import functions as F
 
@@ -172,3 +174,25 @@ def test_empty_tables(spark, made):
     assert quality.quality_scores(made, labels).where("score <> 0.5").count() == 0
     assert toxicity.toxicity_scores(made, labels).where("score <> 0").count() == 0
     assert search.exact_top_k(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True)).count() == 0
+
+
+def test_a_large_group_of_edited_copies_loses_no_link(spark):
+    """Made-up copies of one text with few to many edits, some edited again, so that many pairs lie just under the threshold."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    base, texts = [word() for _ in range(150)], []
+    for i in range(160):
+        copy = list(rng.choice(texts) if i % 3 == 2 else base)
+        for _ in range(rng.randint(0, 8)):
+            copy[rng.randrange(len(copy))] = word()
+        texts.append(copy + copy[:20] if i % 10 == 0 else copy)
+    column = pa.array([" ".join(t) for t in texts], pa.large_string())
+    found = [near_duplicates.weighted_shingles(c) for c in chunks(column)]
+    sets = [s[t == i] for s, t in found for i in range(len(texts))]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and near_duplicates.probability_jaccard(sets[i], sets[j]) >= 0.8:
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(column.to_pylist())), "doc_id long, text string"))
+    assert len(set(root)) > 1 and {r.doc_id: r.class_id for r in classes.collect()} == dict(enumerate(root))
