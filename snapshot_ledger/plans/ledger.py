@@ -1,17 +1,15 @@
 """The ledger: an append-only history table and a table of first-seen record versions.
 
-Both tables are Parquet, partitioned by ``batch_id``. A load writes its batch
-partition of each table (overwriting that partition only), then appends a
-commit record; readers see only committed batches. So both writes become
-visible together or not at all, a rerun of a batch replaces its partitions
-instead of adding rows, and a rebuild resumes at the first batch without a
-commit record. One writer at a time is assumed.
+Both tables are Parquet. Each load writes a new folder of each table, named by its ``load_id``, then
+appends a commit record; readers see only committed loads. So both writes become visible together or
+not at all, what a stopped load left behind is never read, a batch loaded before is left as it is,
+and any later run can open the same ledger and go on. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +18,12 @@ from pyspark.sql import types as T
 
 from snapshot_ledger.operators import dedup
 from snapshot_ledger.operators.ids import assign_ids
+from snapshot_ledger.session import path_exists
 from snapshot_ledger.spec import NULLS_DISTINCT, NULLS_EQUAL
 
 _COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("load_id", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("seq", T.LongType()),
         T.StructField("at", T.TimestampNTZType()),
@@ -37,6 +37,7 @@ _COMMIT_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Commit:
+    load_id: str
     batch_id: int
     seq: int
     at: dt.datetime
@@ -46,12 +47,6 @@ class Commit:
     versions_end: int
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
-
-
 def _record_hash(cols):
     return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cols])
 
@@ -95,6 +90,10 @@ class Ledger:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def files_path(self) -> str:
+        return f"{self.root}/files"
+
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
@@ -105,64 +104,48 @@ class Ledger:
         fields += [T.StructField("batch_id", T.LongType())]
         return T.StructType(fields)
 
-    def create(self) -> "Ledger":
-        """CREATE TABLE IF NOT EXISTS: the root folder now, each table with its first committed batch.
-
-        Until then readers see an empty table with the declared schema.
-        """
-        if "://" not in self.root or self.root.startswith("file:"):
-            os.makedirs(self.root.removeprefix("file:"), exist_ok=True)
-        return self
+    def _log(self) -> DataFrame:
+        """The commit log: one small record per committed batch."""
+        if not path_exists(self.spark, self.commits_path):
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
 
     def commits(self) -> list[Commit]:
-        """The commit log: one small record per committed batch."""
-        if not _exists(self.commits_path):
-            return []
-        rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path).collect()
-        latest: dict[int, Commit] = {}
-        for r in rows:
-            c = Commit(**r.asDict())
-            latest[c.batch_id] = c
-        return sorted(latest.values(), key=lambda c: c.seq)
-
-    def _committed(self, path: str, before_seq: int | None = None, log: list[Commit] | None = None) -> DataFrame:
-        log = self.commits() if log is None else log
-        commits = [c for c in log if before_seq is None or c.seq < before_seq]
-        ids = [c.batch_id for c in commits]
-        if not ids or not _exists(path):
-            return self.spark.createDataFrame([], self._table_schema())
-        return self.spark.read.schema(self._table_schema()).parquet(path).where(F.col("batch_id").isin(ids))
+        """The committed batches in the order of their loads."""
+        return [Commit(**r.asDict()) for r in self._log().orderBy("seq").collect()]
+
+    def _committed(self, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+        """Rows of committed loads; an empty table with the declared schema before the first load."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])).parquet(path)
+        return stored.join(self._log().select(*keys), keys, "left_semi").select(*schema.names)
 
     def history(self) -> DataFrame:
-        return self._committed(self.history_path)
+        return self._committed(self.history_path, self._table_schema(), ["load_id", "batch_id"])
 
     def versions(self) -> DataFrame:
-        return self._committed(self.versions_path)
+        return self._committed(self.versions_path, self._table_schema(), ["load_id", "batch_id"])
+
+    def loaded_files(self) -> DataFrame:
+        """``file_id`` of every landed file that a load named as its source."""
+        return self._committed(self.files_path, T.StructType([T.StructField("file_id", T.LongType())]), ["load_id"])
+
+    def has_batch(self, batch_id: int) -> bool:
+        return not self._log().where(F.col("batch_id") == batch_id).isEmpty()
 
     # -- loading ---------------------------------------------------------
-    def load(self, batch: DataFrame, batch_id: int, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-        """Load one batch: every row to history, unseen records to versions; returns the rows written.
+    def load(self, batch: DataFrame, batch_id: int, at: dt.datetime, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Load one batch: every row to history, unseen records to versions; returns the batch's rows of both.
 
-        Replaying a committed batch_id rewrites exactly what it wrote before:
-        same ids, compared against the versions committed before it.
+        A batch already committed stays as it is. ``files`` lists the ``file_id`` values the rows came from.
         """
-        self.create()
-        entries = self.commits()
-        log = {c.batch_id: c for c in entries}
-        rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *self.columns)
-        ats = self._ats({batch_id: at})
-        prior = log.get(batch_id)
-        if prior is not None:
-            existing = self._committed(self.versions_path, before_seq=prior.seq, log=entries)
-            self._write_pass(rows, ats, existing, prior.history_end - prior.history_rows,
-                             prior.versions_end - prior.versions_rows, {batch_id: prior.seq}, {batch_id: at})
-        else:
-            seq, h_end, v_end = self._next(log)
-            existing = self._committed(self.versions_path, log=entries)
-            self._write_pass(rows, ats, existing, h_end, v_end, {batch_id: seq}, {batch_id: at})
-        return self._partition(self.history_path, [batch_id]), self._partition(self.versions_path, [batch_id])
+        self.load_batches(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *self.columns), {batch_id: at}, files=files)
+        of_batch = F.col("batch_id") == batch_id
+        return self.history().where(of_batch), self.versions().where(of_batch)
 
-    def load_batches(self, rows: DataFrame, ats: dict[int, dt.datetime], per_pass: int | None = None) -> list[int]:
+    def load_batches(self, rows: DataFrame, ats: dict[int, dt.datetime], per_pass: int | None = None,
+                     files: DataFrame | None = None) -> list[int]:
         """Load many batches in ascending batch_id, skipping committed ones; returns the batch ids loaded.
 
         ``rows`` carries a ``batch_id`` column. With ``per_pass=1`` each batch is
@@ -171,23 +154,14 @@ class Ledger:
         ordered by batch) and commits them together, which gives the same
         tables with one shuffle instead of one per batch.
         """
-        self.create()
-        entries = self.commits()
-        log = {c.batch_id: c for c in entries}
-        pending = sorted(b for b in ats if b not in log)
+        done = {r.batch_id for r in self._log().where(F.col("batch_id").isin(list(ats))).select("batch_id").collect()}
+        pending = sorted(set(ats) - done)
         step = per_pass or max(len(pending), 1)
+        extra = [c for c in ("_order", "_at") if c in rows.columns]
         for i in range(0, len(pending), step):
             chunk = pending[i : i + step]
-            if i:
-                entries = self.commits()
-                log = {c.batch_id: c for c in entries}
-            seq, h_end, v_end = self._next(log)
-            seqs = {b: seq + k for k, b in enumerate(chunk)}
-            extra = [c for c in ("_order", "_at") if c in rows.columns]
             part = rows.where(F.col("batch_id").isin(chunk)).select("batch_id", *extra, *self.columns)
-            chunk_ats = {b: ats[b] for b in chunk}
-            existing = self._committed(self.versions_path, log=entries)
-            self._write_pass(part, self._ats(chunk_ats), existing, h_end, v_end, seqs, chunk_ats)
+            self._write_pass(part, {b: ats[b] for b in chunk}, files)
         return pending
 
     def _ats(self, ats: dict[int, dt.datetime]) -> DataFrame:
@@ -195,23 +169,18 @@ class Ledger:
         df = self.spark.createDataFrame(data, "batch_id bigint, at string")
         return df.select("batch_id", F.col("at").cast("timestamp_ntz").alias("at"))
 
-    @staticmethod
-    def _next(log: dict[int, Commit]) -> tuple[int, int, int]:
-        if not log:
-            return 1, 0, 0
-        cs = log.values()
-        return max(c.seq for c in cs) + 1, max(c.history_end for c in cs), max(c.versions_end for c in cs)
-
-    def _write_pass(self, rows, ats, existing, h_start, v_start, seqs, at_by_batch) -> None:
-        """Write one pass of batches. Rows may carry their own ``_order`` and ``_at``.
+    def _write_pass(self, rows: DataFrame, at_by_batch: dict[int, dt.datetime], files: DataFrame | None) -> None:
+        """Write and commit one pass of batches. Rows may carry their own ``_order`` and ``_at``.
 
         Without them, a row's order is its batch and its load time the batch's.
         With them (e.g. one micro-batch of many landed files), the earliest
         ``_order`` inside the pass is the first sighting and stamps its ``_at``.
         """
+        last = self._log().agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("seq", "history_end", "versions_end")]).first()
+        load_id = uuid.uuid4().hex
         cols = self.columns
         if "_at" not in rows.columns:
-            rows = rows.join(F.broadcast(ats), "batch_id").withColumnRenamed("at", "_at")
+            rows = rows.join(F.broadcast(self._ats(at_by_batch)), "batch_id").withColumnRenamed("at", "_at")
         if "_order" not in rows.columns:
             rows = rows.withColumn("_order", F.col("batch_id"))
         # A record hash ahead of the text columns settles nearly every sort comparison on one long;
@@ -220,7 +189,7 @@ class Ledger:
         order = ["batch_id", "_order", "_rh", *cols]
         # The id pass checkpoints the numbered rows; the versions are derived from that copy,
         # so the input is computed once per pass.
-        staged = assign_ids(rows, order, h_start)
+        staged = assign_ids(rows, order, last.history_end)
         hist = staged.select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
         rows = staged.drop("id", "_rh")
 
@@ -232,29 +201,23 @@ class Ledger:
             nn = rows.where(~dedup.has_null(cols)).groupBy(*cols).agg(first)
             cand = nn.unionByName(rows.where(dedup.has_null(cols)).select(*cols, F.struct("batch_id", "_order", "_at").alias("_f")))
         cand = cand.select(*cols, "_f.batch_id", "_f._order", "_f._at").withColumn("_rh", _record_hash(cols))
-        fresh = dedup.new_records(cand, existing.select(*cols), cols, self.nulls)
-        vers = assign_ids(fresh, order, v_start).select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
+        fresh = dedup.new_records(cand, self.versions().select(*cols), cols, self.nulls)
+        vers = assign_ids(fresh, order, last.versions_end).select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
 
-        append_partitions(hist, self.history_path)
-        append_partitions(vers, self.versions_path)
+        h_counts = self._store(hist, f"{self.history_path}/load_id={load_id}")
+        v_counts = self._store(vers, f"{self.versions_path}/load_id={load_id}")
+        if files is not None:
+            files.select(F.col("file_id").cast("bigint")).write.parquet(f"{self.files_path}/load_id={load_id}")
 
-        batches = sorted(seqs)
-        h_counts = self._counts(self.history_path, batches)
-        v_counts = self._counts(self.versions_path, batches)
-        records, h_end, v_end = [], h_start, v_start
-        for b in batches:
+        records, h_end, v_end = [], last.history_end, last.versions_end
+        for k, b in enumerate(sorted(at_by_batch), 1):
             h_end += h_counts.get(b, 0)
             v_end += v_counts.get(b, 0)
-            records.append((b, seqs[b], at_by_batch[b], h_counts.get(b, 0), h_end, v_counts.get(b, 0), v_end))
-        commit = self.spark.createDataFrame(
-            [(b, s, a.strftime("%Y-%m-%d %H:%M:%S.%f"), hr, he, vr, ve) for b, s, a, hr, he, vr, ve in records],
-            "batch_id bigint, seq bigint, at string, history_rows bigint, history_end bigint, versions_rows bigint, versions_end bigint",
-        ).withColumn("at", F.col("at").cast("timestamp_ntz"))
-        commit.select(*[f.name for f in _COMMIT_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(self.commits_path)
-
-    def _counts(self, path: str, batches) -> dict[int, int]:
-        part = self._partition(path, batches)
-        return {r.batch_id: r.n for r in part.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    def _partition(self, path: str, batches) -> DataFrame:
-        return self.spark.read.schema(self._table_schema()).parquet(path).where(F.col("batch_id").isin(list(batches)))
+            records.append((load_id, b, last.seq + k, at_by_batch[b], h_counts.get(b, 0), h_end, v_counts.get(b, 0), v_end))
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def _store(self, rows: DataFrame, path: str) -> dict[int, int]:
+        """Write a load's part of a table; returns its number of rows per batch."""
+        rows.write.partitionBy("batch_id").parquet(path)
+        stored = self.spark.read.schema(self._table_schema()).parquet(path)
+        return {r.batch_id: r["count"] for r in stored.groupBy("batch_id").count().collect()}

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_ledger.operators import dedup
+from snapshot_ledger.operators.files import current_file_info
 from snapshot_ledger.operators.ids import assign_ids as assign_ids_op
-from snapshot_ledger.operators.mapping import require_lengths, split_loadable
+from snapshot_ledger.operators.mapping import apply_mapping, require_lengths, split_loadable
 from snapshot_ledger.plans.context import RegistryData
 from snapshot_ledger.plans.ledger import Ledger, append_partitions, batch_id_of
 from snapshot_ledger.session import scratch_dir
@@ -41,36 +43,86 @@ def _out(df: DataFrame, cols) -> DataFrame:
     return df.select("id", "timestamp", *cols)
 
 
-def _load_partitions(reg: RegistryData, parts: DataFrame, at: dt.datetime | None, strict: bool) -> DataFrame:
+def _ledger(reg: RegistryData, root: str | None) -> Ledger:
+    """The ledger stored at ``root``, or a new one in the scratch area."""
+    return Ledger(reg.spark, root or scratch_dir(reg.spark, "ledger"), reg.spec.targets, reg.spec.nulls)
+
+
+def _load_partitions(reg: RegistryData, parts: DataFrame, at: dt.datetime | None, strict: bool, root: str | None) -> DataFrame:
     cols = reg.spec.targets
+    ledger = _ledger(reg, root)
     picked = parts.collect()  # the chosen partitions: one date, or one per year
     if not picked:
-        return reg.spark.createDataFrame([], Ledger(reg.spark, "unused", cols)._table_schema()).select("id", "timestamp", *cols)
+        return _out(ledger.history().limit(0), cols)
+    batch_id = max(int(p.snapshot_date.strftime("%Y%m%d")) for p in picked if p.snapshot_date is not None)
+    if ledger.has_batch(batch_id):
+        return _out(ledger.history().where(F.col("batch_id") == batch_id), cols)
     # The batch is materialised once: quarantine and load both read this copy.
     batch = reg.in_latest(reg.mapped, lexical=len(picked) > 1 or reg.spec.order == "lexical").checkpoint()
-    batch_id = max(int(p.snapshot_date.strftime("%Y%m%d")) for p in picked if p.snapshot_date is not None)
     if strict:
         require_lengths(batch, reg.spec)
     loadable, quarantined = split_loadable(batch, reg.spec)
     if at is None:
         at = batch.agg(F.max("landed_at").cast("timestamp_ntz")).first()[0]
-    ledger = Ledger(reg.spark, scratch_dir(reg.spark, "ledger"), cols, reg.spec.nulls).create()
     append_partitions(quarantined.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ledger.quarantine_path)
     history, _ = ledger.load(loadable, batch_id, at)
     return _out(history, cols)
 
 
-def load_latest_snapshot(spark: SparkSession, folder: str, at: dt.datetime | None = None, strict: bool = False) -> DataFrame:
-    """The load job: map the calendar-latest snapshot, quarantine over-long rows, load history and versions."""
+def load_latest_snapshot(spark: SparkSession, folder: str, at: dt.datetime | None = None, strict: bool = False,
+                         ledger_root: str | None = None) -> DataFrame:
+    """The load job: map the calendar-latest snapshot, quarantine over-long rows, load history and versions.
+
+    Daily runs pass the same ``ledger_root``: each appends its snapshot to the tables stored there, and
+    a snapshot loaded before is left as it is. Returns the snapshot's history rows.
+    """
     reg = RegistryData(spark, folder)
-    return _load_partitions(reg, reg.latest, at, strict)
+    return _load_partitions(reg, reg.latest, at, strict, ledger_root)
 
 
-def load_latest_snapshot_lexical(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
+def load_latest_snapshot_lexical(spark: SparkSession, folder: str, at: dt.datetime | None = None, ledger_root: str | None = None) -> DataFrame:
     """The load as a month-text sort picks 'latest': every year's greatest month name and day, one batch."""
     reg = RegistryData(spark, folder)
     reg = RegistryData(spark, folder, reg.spec.with_options(order="lexical"))
-    return _load_partitions(reg, reg.latest_lexical, at, False)
+    return _load_partitions(reg, reg.latest_lexical, at, False, ledger_root)
+
+
+def load_landed(reg: RegistryData, ledger: Ledger, run: int, landed_before: dt.datetime | None = None) -> None:
+    """Load the current files that no earlier run loaded, back-fills included, as batch ``run``.
+
+    ``landed_before`` (UTC) leaves out files that landed at or after that moment.
+    """
+    if ledger.has_batch(run):
+        return
+    seen = reg.files if landed_before is None else reg.files.where(F.col("landed_at") < F.lit(landed_before.replace(tzinfo=dt.UTC)))
+    new = current_file_info(seen).join(ledger.loaded_files(), "file_id", "left_anti").checkpoint()
+    at = new.agg(F.max("landed_at").cast("timestamp_ntz")).first()[0]
+    if at is not None:
+        rows, _ = split_loadable(apply_mapping(reg.rows.join(new.select("file_id"), "file_id", "left_semi"), reg.spec), reg.spec)
+        ledger.load(rows, run, at, new)
+
+
+#: Moments up to which each run of ``continue_ledger`` sees landed files; the last run sees all.
+RUNS = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1), None)
+
+
+def continue_ledger(spark: SparkSession, folder: str, runs: Sequence[dt.datetime | None] = RUNS, ledger_root: str | None = None) -> DataFrame:
+    """Run the load job once per entry of ``runs`` on one stored ledger; each adds what landed since the last.
+
+    Returns history with the run of each row, and whether the row was also appended to versions: of
+    equal rows of a run, that is the one with the least id.
+    """
+    reg = RegistryData(spark, folder)
+    ledger = _ledger(reg, ledger_root)
+    for run, landed_before in enumerate(runs, 1):
+        load_landed(reg, ledger, run, landed_before)
+    cols = reg.spec.targets
+    history = ledger.history()
+    first = history.where(~dedup.has_null(cols)).groupBy("batch_id", *cols).agg(F.min("id").alias("id"))
+    new = first.join(ledger.versions(), ["batch_id", *cols], "left_semi").select("id", F.lit(True).alias("_new"))
+    return history.join(new, "id", "left").select(
+        F.col("batch_id").cast("int").alias("run"), "id", *cols, (dedup.has_null(cols) | F.col("_new").isNotNull()).alias("new_version")
+    )
 
 
 def rebuild(reg: RegistryData, root: str, per_pass: int | None = None, before: int | None = None) -> Ledger:
@@ -84,22 +136,26 @@ def rebuild(reg: RegistryData, root: str, per_pass: int | None = None, before: i
     return ledger
 
 
-def rebuild_ledger(spark: SparkSession, folder: str, per_pass: int | None = None) -> DataFrame:
-    """Rebuild history and versions from every landed snapshot in date order; returns versions."""
+def rebuild_ledger(spark: SparkSession, folder: str, per_pass: int | None = None, ledger_root: str | None = None) -> DataFrame:
+    """Build history and versions from every landed snapshot in date order; returns versions.
+
+    With the ``ledger_root`` of a stopped run, it goes on at the first snapshot not committed.
+    """
     reg = RegistryData(spark, folder)
-    ledger = rebuild(reg, scratch_dir(spark, "ledger"), per_pass=per_pass)
+    ledger = rebuild(reg, ledger_root or scratch_dir(spark, "ledger"), per_pass=per_pass)
     return _out(ledger.versions(), reg.spec.targets)
 
 
-def insert_with_unique(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
+def insert_with_unique(spark: SparkSession, folder: str, at: dt.datetime | None = None, ledger_root: str | None = None) -> DataFrame:
     """Load the latest snapshot onto a ledger holding every earlier one; returns the versions it added."""
     reg = RegistryData(spark, folder)
+    root = ledger_root or scratch_dir(spark, "ledger")
     latest = reg.latest.collect()
     cols = reg.spec.targets
     if not latest:
-        return spark.createDataFrame([], Ledger(spark, "unused", cols)._table_schema()).select("id", "timestamp", *cols)
+        return _out(_ledger(reg, root).versions().limit(0), cols)
     latest_id = int(latest[0].snapshot_date.strftime("%Y%m%d"))
-    ledger = rebuild(reg, scratch_dir(spark, "ledger"), before=latest_id)
+    ledger = rebuild(reg, root, before=latest_id)
     rows, ats = snapshot_batches(reg)
     if at is None:
         at = _at_map(ats.where(F.col("batch_id") == latest_id))[latest_id]
@@ -130,15 +186,31 @@ def assign_ids(spark: SparkSession, folder: str, start: int = 1000) -> DataFrame
     return assign_ids_op(reg.in_latest(reg.mapped).select(*cols), cols, start)
 
 
-def query_tables(spark: SparkSession, folder: str, sql: str | None = None) -> DataFrame:
-    """Rebuild the ledger, expose ``history`` and ``versions`` as views and run analyst SQL over them."""
+def query_tables(spark: SparkSession, folder: str, sql: str | None = None, ledger_root: str | None = None) -> DataFrame:
+    """Expose ``history`` and ``versions`` as views and run analyst SQL over them.
+
+    The ledger stored at ``ledger_root`` is opened as it is; without one, a ledger is first built
+    from the landed snapshots.
+    """
     reg = RegistryData(spark, folder)
-    ledger = rebuild(reg, scratch_dir(spark, "ledger"))
+    ledger = _ledger(reg, ledger_root) if ledger_root else rebuild(reg, scratch_dir(spark, "ledger"))
     ledger.history().createOrReplaceTempView("history")
     ledger.versions().createOrReplaceTempView("versions")
     return spark.sql(sql or LOADS_PER_BATCH_SQL)
 
 
+def record_load_history(spark: SparkSession, folder: str, ledger_root: str | None = None) -> DataFrame:
+    """When each record without a NULL was first and last loaded, and by how many loads."""
+    cols = ", ".join(RegistryData(spark, folder).spec.targets)
+    return query_tables(spark, folder, RECORD_LOADS_SQL.format(columns=cols), ledger_root)
+
+
+RECORD_LOADS_SQL = """
+SELECT {columns}, v.timestamp AS first_loaded, max(h.timestamp) AS last_loaded, count(DISTINCT h.timestamp) AS loads
+FROM versions v JOIN history h USING ({columns})
+GROUP BY {columns}, v.timestamp
+"""
+
 # Default analyst query: per load, rows appended to history and new versions recorded.
 LOADS_PER_BATCH_SQL = """
 SELECT h.batch_id, h.timestamp, h.rows, coalesce(v.versions, 0) AS new_versions
