@@ -3,7 +3,7 @@
 Ids are assigned by the engine; these statements give everything else.
 """
 
-from snapshot_ledger.plans.snapshot_sql import COLS, PREFIX
+from snapshot_ledger.plans.snapshot_sql import COLS, MAPPED, PREFIX
 
 _TARGETS = [c.strip() for c in COLS.split(",")]
 
@@ -75,3 +75,20 @@ SELECT per.batch_id, per.n AS loadable_rows, per.n AS history_rows, coalesce(nv.
   0 AS duplicate_versions
 FROM per LEFT JOIN nv USING (batch_id)
 """
+
+CONTINUE_LEDGER_SQL = f"""
+WITH runs(run, upto) AS (VALUES (1, TIMESTAMPTZ '2024-01-01 00:00:00+00'), (2, TIMESTAMPTZ '2024-07-01 00:00:00+00'), (3, 'infinity'::TIMESTAMPTZ)),
+seen AS (
+  SELECT run, file_id, row_number() OVER (PARTITION BY run, path ORDER BY landed_at DESC, file_id DESC) AS rn
+  FROM registry_files JOIN runs ON landed_at < upto),
+loaded AS (SELECT file_id, min(run) AS run FROM seen WHERE rn = 1 GROUP BY file_id),
+mapped AS (SELECT run, {MAPPED} FROM registry_rows JOIN loaded USING (file_id)),
+loadable AS (SELECT run, {_CUT} FROM mapped WHERE NOT ({_ANY}))
+SELECT run, {COLS}, serial_number IS NULL OR row_number() OVER (PARTITION BY {COLS} ORDER BY run) = 1 AS new_version
+FROM loadable
+"""
+
+RECORD_LOAD_HISTORY_SQL = LOADABLE + f"""
+SELECT {COLS}, arg_min(ats.at, batch_id) AS first_loaded, max(ats.at) AS last_loaded, count(DISTINCT ats.at) AS loads
+FROM loadable JOIN ats USING (batch_id) WHERE serial_number IS NOT NULL GROUP BY {COLS}
+"""

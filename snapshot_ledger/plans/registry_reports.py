@@ -29,6 +29,22 @@ def current_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     return ops.merge_current(_reps(reg), reg.spec.targets)
 
 
+def complete_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry as it stands, from each section's newest file that has rows.
+
+    A section whose latest download failed is thus represented by an older file. An aircraft listed
+    by several of these files is taken from the newest.
+    """
+    reg = RegistryData(spark, folder)
+    cols = reg.spec.targets
+    filled = reg.current.where(F.col("snapshot_date").isNotNull()).join(reg.rows.select("file_id"), "file_id", "left_semi")
+    newest = filled.groupBy("section").agg(F.max(F.struct("snapshot_date", "landed_at", "file_id")).alias("f")).select("f.file_id")
+    newest_first = [-F.unix_date("snapshot_date"), -F.unix_micros("landed_at"), -F.col("file_id")]
+    order = F.struct(*[o.alias(f"_{k}") for k, o in enumerate(newest_first)], *cols, "section", "snapshot_date")
+    listed = reg.keyed.where(F.col("reg_key") != "").join(newest, "file_id", "left_semi")
+    return listed.groupBy("reg_key").agg(F.min(order).alias("r")).select("reg_key", *[f"r.{c}" for c in ("section", "snapshot_date", *cols)])
+
+
 def version_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Validity intervals per aircraft, one per run of unchanged values."""
     reg = RegistryData(spark, folder)

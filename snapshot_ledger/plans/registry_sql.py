@@ -208,3 +208,13 @@ SELECT reg_key, snapshot_date AS changed_on,
   CASE WHEN seized THEN now_entity ELSE before_entity END AS seizing_entity
 FROM s WHERE was IS NOT NULL AND seized <> was
 """
+
+COMPLETE_REGISTRY_SQL = KEYED + f"""
+, newest AS (
+  SELECT file_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY section ORDER BY snapshot_date DESC, landed_at DESC, file_id DESC) AS n
+    FROM cur WHERE snapshot_date IS NOT NULL AND file_id IN (SELECT file_id FROM registry_rows)) WHERE n = 1)
+SELECT reg_key, section, snapshot_date, {COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY reg_key ORDER BY snapshot_date DESC, landed_at DESC, file_id DESC, {_ORDER}) AS n
+  FROM keyed WHERE reg_key <> '' AND file_id IN (SELECT file_id FROM newest)) WHERE n = 1
+"""

@@ -6,6 +6,22 @@ These are independent statements of the results, used to test the Spark jobs.
 # Common steps: current file per path, its snapshot date and section, its rows, the mapping.
 _MONTHS = "['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC']"
 
+MAPPED = """immatriculation AS raw_immatriculation, numero_serie AS raw_serial,
+    coalesce(immatriculation, '') AS registration,
+    coalesce(constructeur, '') AS manufacturer,
+    coalesce(modele, '') AS type_aircraft,
+    CASE WHEN regexp_full_match(trim(coalesce(numero_serie, '')), '[+-]?[0-9]+')
+         THEN CAST(try_cast(trim(numero_serie) AS INTEGER) AS VARCHAR) END AS serial_number,
+    coalesce(aerodrome_attache, '') AS home_airfield,
+    coalesce(proprietaire, '') AS owner_lessor,
+    coalesce(adresse_proprietaire, '') AS owner_address,
+    coalesce(locataire, '') AS beneficiary,
+    coalesce(adresse_locataire, '') AS beneficiary_address,
+    coalesce(creancier_hypotheque, '') AS creditor,
+    coalesce(adresse_creancier, '') AS creditor_address,
+    coalesce(personne_saisissante, '') AS seizing_entity,
+    coalesce(adresse_personne_saisissante, '') AS seizing_entity_address"""
+
 PREFIX = f"""
 WITH ranked AS (
   SELECT f.*, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS rn
@@ -22,21 +38,7 @@ crows AS (
   FROM registry_rows r JOIN cur c ON r.file_id = c.file_id),
 mapped AS (
   SELECT file_id, snapshot_date, landed_at, section, year, month, day,
-    immatriculation AS raw_immatriculation, numero_serie AS raw_serial,
-    coalesce(immatriculation, '') AS registration,
-    coalesce(constructeur, '') AS manufacturer,
-    coalesce(modele, '') AS type_aircraft,
-    CASE WHEN regexp_full_match(trim(coalesce(numero_serie, '')), '[+-]?[0-9]+')
-         THEN CAST(try_cast(trim(numero_serie) AS INTEGER) AS VARCHAR) END AS serial_number,
-    coalesce(aerodrome_attache, '') AS home_airfield,
-    coalesce(proprietaire, '') AS owner_lessor,
-    coalesce(adresse_proprietaire, '') AS owner_address,
-    coalesce(locataire, '') AS beneficiary,
-    coalesce(adresse_locataire, '') AS beneficiary_address,
-    coalesce(creancier_hypotheque, '') AS creditor,
-    coalesce(adresse_creancier, '') AS creditor_address,
-    coalesce(personne_saisissante, '') AS seizing_entity,
-    coalesce(adresse_personne_saisissante, '') AS seizing_entity_address
+    {MAPPED}
   FROM crows),
 parts AS (
   SELECT year, month, day, snapshot_date, count(*) AS rows FROM crows GROUP BY ALL),

@@ -32,8 +32,9 @@ def _ids_dense(df, start=0):
         (loads.append_history, sql.APPEND_HISTORY_SQL),
         (loads.write_jdbc, sql.WRITE_JDBC_SQL),
         (loads.ledger_audit, sql.LEDGER_AUDIT_SQL),
+        (loads.record_load_history, sql.RECORD_LOAD_HISTORY_SQL),
     ],
-    ids=["check_lengths", "validate_registry_rows", "append_history", "write_jdbc", "ledger_audit"],
+    ids=["check_lengths", "validate_registry_rows", "append_history", "write_jdbc", "ledger_audit", "record_load_history"],
 )
 def test_job_matches_sql(spark, sf001, job, statement):
     assert_same(job(spark, sf001), duck(sf001), statement)
@@ -104,6 +105,49 @@ def test_rebuild_resumes_after_last_commit(spark, sf0001):
     assert rows_of_spark(resumed.versions(), cols) == rows_of_spark(full.versions(), cols)
 
 
+def test_each_run_continues_the_stored_ledger(spark, sf0001):
+    root = scratch_dir(spark, "t-continue")
+    out = loads.continue_ledger(spark, sf0001, ledger_root=root)
+    assert_same(out, duck(sf0001), sql.CONTINUE_LEDGER_SQL, ["run", *TARGETS, "new_version"])
+    spans = out.groupBy("run").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("id").alias("n"), F.countDistinct("id").alias("ids")).orderBy("run").collect()
+    assert [s.run for s in spans] == [1, 2, 3] and all(s.n == s.ids for s in spans)
+    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+    again = loads.continue_ledger(spark, sf0001, runs=(*loads.RUNS, None), ledger_root=root)
+    assert rows_of_spark(again, out.columns) == rows_of_spark(out, out.columns)
+
+
+def test_daily_loads_share_one_ledger_at_a_uri(spark, sf0001, tmp_path):
+    latest = snapshots.latest_partition(spark, sf0001).first().snapshot_date
+    files = RegistryData(spark, sf0001).current
+    kept = files.where(F.col("snapshot_date") < F.lit(latest)).select("file_id")
+    for table in ("registry_rows", "registry_files", "column_map"):
+        df = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        (df.join(kept, "file_id", "left_semi") if table == "registry_files" else df).write.parquet(f"{tmp_path}/day1/{table}.parquet")
+    root = f"file://{tmp_path}/ledger"
+    first = rows_of_spark(loads.load_latest_snapshot(spark, f"{tmp_path}/day1", ledger_root=root), ["id", *TARGETS])
+    second = rows_of_spark(loads.load_latest_snapshot(spark, sf0001, ledger_root=root), ["id", *TARGETS])
+    ledger = Ledger(spark, root, TARGETS)
+    assert rows_of_spark(ledger.history(), ["id", *TARGETS]) == sorted(first + second)
+    complete = {r[1:] for r in first + second if None not in r}
+    with_null = [r for r in first + second if None in r]
+    assert ledger.versions().count() == len(complete) + len(with_null)
+    opened = loads.query_tables(spark, sf0001, ledger_root=root).orderBy("batch_id").collect()
+    assert [r.rows for r in opened] == [len(first), len(second)]
+
+
+def test_rows_of_a_stopped_load_are_never_read(spark, tmp_path):
+    rows = spark.createDataFrame([("F-AAAA",), ("F-BBBB",)], "registration string")
+    ledger = Ledger(spark, f"file://{tmp_path}/ledger", ["registration"])
+    ledger.load(rows.limit(1), 1, dt.datetime(2024, 1, 1))
+    # What a load leaves behind when it stops before its commit record.
+    ledger._store(rows.select(F.lit(7).alias("id"), F.lit(None).cast("timestamp_ntz").alias("timestamp"), "registration", F.lit(2).alias("batch_id")),
+                  f"{ledger.history_path}/load_id=stopped")
+    assert ledger.history().count() == 1
+    ledger.load(rows, 2, dt.datetime(2024, 1, 2))
+    assert sorted(r.id for r in ledger.history().collect()) == [1, 2, 3]
+    assert sorted(r.registration for r in ledger.versions().collect()) == ["F-AAAA", "F-BBBB"]
+
+
 def test_assign_ids_independent_of_partitioning(spark, sf0001):
     df = snapshots.apply_mapping(spark, sf0001).select(*TARGETS)
     a = assign_ids(df.repartition(3), TARGETS, 1000)

@@ -10,6 +10,7 @@ from tests.conftest import assert_same, duck
 
 CASES = [
     (jobs.current_registry_merge, sql.CURRENT_REGISTRY_MERGE_SQL),
+    (jobs.complete_registry, sql.COMPLETE_REGISTRY_SQL),
     (jobs.version_intervals, sql.VERSION_INTERVALS_SQL),
     (jobs.ownership_changes, sql.OWNERSHIP_CHANGES_SQL),
     (jobs.registry_as_of, sql.REGISTRY_AS_OF_SQL),
