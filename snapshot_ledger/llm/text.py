@@ -6,12 +6,16 @@ longest single text and not on how many texts it holds.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+#: Gives freed memory back to the system; only GNU's C library has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1 << 15
 #: An odd multiplier has an inverse modulo 2**64, so the hash of any span follows from two prefix hashes.
@@ -86,7 +90,10 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         j = min(n, i + CHUNK_ROWS, max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1))
         yield Chunk(i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
-    pa.default_memory_pool().release_unused()  # Python workers live on after a task and would keep it
+    # Python workers live on after a task and would keep what it has freed.
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 LOWER = np.arange(256, dtype=np.uint8)
