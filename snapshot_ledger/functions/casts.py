@@ -10,14 +10,24 @@ from snapshot_ledger.functions.keys import strip_ws
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def lenient_int_text(col: Column) -> Column:
-    """Text through a 32-bit integer: '007' -> '7', ' 42 ' -> '42', anything else -> NULL.
+INTEGER_TYPES = ("int", "integer", "bigint")
+#: Mapping targets whose text is normalised through a type; all others are plain text.
+TYPED = (*INTEGER_TYPES, "double", "date", "timestamp")
+
+
+def lenient_text(col: Column, kind: str) -> Column:
+    """Text through a type of TYPED: as int, '007' -> '7' and ' 42 ' -> '42'. What does not fit becomes NULL.
 
-    Only an optional sign followed by ASCII digits qualifies, so '12.7' and
-    '1e3' give NULL, and values beyond 32 bits give NULL instead of an error.
+    Integers are an optional sign followed by ASCII digits, so '12.7' and '1e3' give NULL there.
     """
     s = strip_ws(F.coalesce(col, F.lit("")))
-    return F.when(s.rlike(_INTEGER), s.try_cast("int")).cast("string")
+    value = s.try_cast(kind)
+    return (F.when(s.rlike(_INTEGER), value) if kind in INTEGER_TYPES else value).cast("string")
+
+
+def lenient_int_text(col: Column) -> Column:
+    """Text through a 32-bit integer."""
+    return lenient_text(col, "int")
 
 
 def is_int64_text(col: Column) -> Column:

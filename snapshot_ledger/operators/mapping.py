@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapshot_ledger.functions.casts import lenient_int_text
+from snapshot_ledger.functions.casts import TYPED, lenient_text
 from snapshot_ledger.spec import LoadSpec
 
 
@@ -19,8 +19,8 @@ def mapped_columns(df: DataFrame, spec: LoadSpec) -> list[Column]:
     out = []
     for rule in spec.rules:
         src = _resolve(df, rule.source)
-        if rule.target_type.lower() in _INTEGER_TYPES:
-            expr = lenient_int_text(src)
+        if rule.target_type.lower() in TYPED:
+            expr = lenient_text(src, rule.target_type.lower())
         elif spec.blank_as is not None:
             expr = F.coalesce(src, F.lit(spec.blank_as))
         else:
@@ -35,12 +35,9 @@ def apply_mapping(df: DataFrame, spec: LoadSpec, carry=("file_id", "snapshot_dat
     return df.select(*kept, *mapped_columns(df, spec))
 
 
-_INTEGER_TYPES = ("int", "integer", "bigint")
-
-
 def _limits(spec: LoadSpec):
-    """(target, limit) of text targets; integer text (at most 11 characters) cannot overflow."""
-    return [(r.target, r.max_length) for r in spec.rules if r.max_length and r.target_type.lower() not in _INTEGER_TYPES]
+    """(target, limit) of text targets; the text of numbers and dates is short."""
+    return [(r.target, r.max_length) for r in spec.rules if r.max_length and r.target_type.lower() not in TYPED]
 
 
 def _overflow(col: Column, limit: int) -> Column:

@@ -2,84 +2,41 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from snapshot_ledger.session import checkpoint_root
-
-
-def _misra_gries(key: str, k: int):
-    """Per-partition Misra-Gries summary with ``k`` counters over Arrow batches.
-
-    Each reported count undercounts by at most (rows in the partition)/(k+1),
-    and every key above that share of the partition is reported. A final row
-    with a NULL key carries the partition's row count.
-    """
-
-    def summarise(batches):
-        counters: dict = {}
-        rows = 0
-        for pdf in batches:
-            values = pdf[key].dropna()
-            rows += len(values)
-            for value, n in values.value_counts().items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        keys = [*counters.keys(), None]
-        counts = [*counters.values(), rows]
-        yield pd.DataFrame({key: pd.Series(keys, dtype=object), "count": pd.Series(counts, dtype="int64")})
-
-    return summarise
+#: Random numbers of a group's rows are counted in so many bins to find where its quota ends.
+BINS = 4096
 
 
 def heavy_hitters(df: DataFrame, key: str, top: int = 20, counters: int = 20_000, min_share: float = 0.0) -> DataFrame:
-    """The ``top`` most frequent non-NULL values of ``key`` with counts, in one pass and bounded memory.
+    """The ``top`` most frequent non-NULL values of ``key`` with estimated counts, in one pass and bounded memory.
 
-    Misra-Gries summaries of ``counters`` entries per task are merged by
-    summing, so each estimate undercounts by at most N/(counters+1) (N rows
-    in all) and never overcounts; with 20,000 counters that is 0.005% of N.
-    Keys whose estimate reaches ``min_share`` of N are ranked and the best
-    ``top`` kept.
+    ``counters`` values are tracked at once. Values below ``min_share`` of all rows, NULLs
+    included, are left out.
     """
-    schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("count", T.LongType())])
-    merged = df.select(key).mapInPandas(_misra_gries(key, counters), schema).groupBy(key).agg(F.sum("count").alias("count"))
-    # At most counters x tasks rows, read twice below: materialise once.
-    checkpoint_root(df.sparkSession)
-    merged = merged.checkpoint()
-    total = merged.where(F.col(key).isNull()).select(F.col("count").alias("_total"))
-    found = merged.where(F.col(key).isNotNull())
-    kept = found.where(F.col("count") >= F.lit(min_share) * total.scalar())
-    return kept.orderBy(F.col("count").desc(), F.col(key)).limit(top).select(key, "count")
+    found = df.agg(F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k(`{key}`, {top + 1}, {counters})").alias("_top"))
+    items = found.select("_rows", F.inline("_top")).where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("_rows")))
+    return items.orderBy(F.col("count").desc(), "item").limit(top).select(F.col("item").alias(key), "count")
 
 
-def sample_per_group(df: DataFrame, group: str, fraction: float, seed: int, identity) -> DataFrame:
-    """Exactly ceil(fraction * n) rows per group, uniformly without replacement, reproducibly.
+def sample_per_group(df: DataFrame, group: str, fraction: float, seed: int) -> DataFrame:
+    """Exactly ceil(fraction * n) rows per group, uniformly without replacement.
 
-    Every row gets a pseudo-random key from a hash of the seed and its
-    ``identity`` columns (which must tell repeated rows apart). Rows are
-    pre-filtered with a Bernoulli rate that leaves a safety margin over the
-    quota, and ranked only within those survivors; groups short of their
-    quota after the pre-filter are redrawn in full, so the quota is exact.
+    A row's random number is a hash of the seed, its values and its number among equal rows, so the
+    sample depends on nothing but the data and the seed. The rows with a group's least numbers are
+    drawn. Counts per bin of these numbers show in which bin the quota ends; rows are ranked within
+    bins only, so a large group is spread over many tasks.
     """
-    u = (F.xxhash64(F.lit(seed), *identity).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))).alias("_u")
-    keyed = df.select("*", u)
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_q", F.ceil(F.col("_n") * F.lit(fraction)).cast("long")
+    columns = df.columns
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = copies.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    rows = rows.withColumn("_u", F.xxhash64(F.lit(seed), *columns, "_copy")).withColumn("_bin", F.pmod("_u", F.lit(BINS)))
+    of_group = Window.partitionBy(group)
+    earlier = of_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = rows.groupBy(group, "_bin").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "_bin", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.ceil(F.sum("_n").over(of_group) * F.lit(fraction)).alias("_quota")
     )
-    rate = F.least(F.lit(1.0), (F.col("_q") + F.lit(3.0) * F.sqrt(F.col("_q")) + F.lit(10.0)) / F.col("_n"))
-    sizes = sizes.withColumn("_p", rate)
-    joined = keyed.join(sizes, group)
-    cand = joined.where(F.col("_u") < F.col("_p"))
-    w = Window.partitionBy(group).orderBy("_u", *identity)
-    ranked = cand.withColumn("_r", F.row_number().over(w))
-    got = ranked.where(F.col("_r") <= F.col("_q"))
-    short = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_c"), F.first("_q").alias("_q2")).where(F.col("_c") < F.col("_q2"))
-    redo = joined.join(short.select(group), group, "left_semi").withColumn("_r", F.row_number().over(w))
-    redo = redo.where(F.col("_r") <= F.col("_q"))
-    keep = got.join(short.select(group), group, "left_anti").unionByName(redo)
-    return keep.drop("_u", "_n", "_q", "_p", "_r")
-
+    near = rows.join(bins.where("_before < _quota"), [group, "_bin"])
+    rank = F.row_number().over(Window.partitionBy(group, "_bin").orderBy("_u", *columns, "_copy"))
+    return near.withColumn("_rank", rank).where("_before + _rank <= _quota").select(*columns)

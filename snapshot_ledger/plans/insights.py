@@ -24,18 +24,17 @@ def approx_distinct_registrations(spark: SparkSession, folder: str, rsd: float =
 
 def approx_top_owners(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """The heaviest owners by rows across all snapshots, found with bounded-memory summaries."""
-    rows = RegistryData(spark, folder).current_rows.where(F.col("proprietaire").isNotNull())
+    rows = RegistryData(spark, folder).current_rows
     owners = rows.select(party_key(F.col("proprietaire")).alias("owner_key"))
-    hh = heavy_hitters(owners, "owner_key", top=top, min_share=0.005)
+    hh = heavy_hitters(owners, "owner_key", top=top, min_share=0.02)
     return hh.select("owner_key", F.col("count").cast("double").alias("est_rows"))
 
 
 def audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 20240930) -> DataFrame:
     """Exactly ceil(fraction * n) rows of each current file, drawn reproducibly without replacement."""
     reg = RegistryData(spark, folder)
-    rows = reg.rows.select("*", F.col("_metadata.file_path").alias("_src"), F.col("_metadata.row_index").alias("_pos"))
-    current = rows.join(reg.current.select("file_id"), "file_id", "left_semi")
-    drawn = sample_per_group(current, "file_id", fraction, seed, [F.col("_src"), F.col("_pos")])
+    current = reg.rows.join(reg.current.select("file_id"), "file_id", "left_semi")
+    drawn = sample_per_group(current, "file_id", fraction, seed)
     return drawn.select("file_id", "immatriculation", "constructeur", "modele", "numero_serie", "proprietaire", "year", "month", "day")
 
 

@@ -18,7 +18,7 @@ FETCH_FIELDS = [
 ]
 
 
-def fetch_one(url: str | None, timeout: float, max_bytes: int, schemes: tuple[str, ...]) -> tuple:
+def fetch_one(url: str | None, timeout: float, schemes: tuple[str, ...]) -> tuple:
     """(status, error, body) of one GET; redirects are followed, 4xx/5xx and network errors become values."""
     if url is None:
         return None, "no url", None
@@ -27,17 +27,14 @@ def fetch_one(url: str | None, timeout: float, max_bytes: int, schemes: tuple[st
         return None, f"scheme not allowed: {scheme}", None
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read(max_bytes + 1)
-            if len(body) > max_bytes:
-                return None, f"body larger than {max_bytes} bytes", None
-            return getattr(resp, "status", None) or 200, None, body
+            return getattr(resp, "status", None) or 200, None, resp.read()
     except urllib.error.HTTPError as exc:
         return exc.code, f"{exc.code} {exc.reason}", None
     except Exception as exc:
         return None, f"{type(exc).__name__}: {exc}", None
 
 
-def fetch_urls(df: DataFrame, url_col: str, timeout: float = 30.0, max_bytes: int = 64 << 20,
+def fetch_urls(df: DataFrame, url_col: str, timeout: float = 30.0,
                schemes: tuple[str, ...] = ("http", "https"), parallelism: int = 8, partitions: int | None = None) -> DataFrame:
     """Add (http_status, error, content) to every row by fetching ``url_col``.
 
@@ -52,7 +49,7 @@ def fetch_urls(df: DataFrame, url_col: str, timeout: float = 30.0, max_bytes: in
     def run(batches):
         with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
             for pdf in batches:
-                got = list(pool.map(lambda u: fetch_one(u, timeout, max_bytes, schemes), pdf[url_col]))
+                got = list(pool.map(lambda u: fetch_one(u, timeout, schemes), pdf[url_col]))
                 out = pdf.copy()
                 out["http_status"] = pd.array([g[0] for g in got], dtype="Int32")
                 out["error"] = [g[1] for g in got]

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapshot_ledger.operators import monitoring as mon
+from snapshot_ledger.session import path_exists
+
+
+_MAX_SCHEMA = "max_ts timestamp, max_arrival long, _epoch long"
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
@@ -43,44 +47,48 @@ def run_failure_alarm(events: DataFrame, order_col: str, sink: str, checkpoint:
     """Failures per event-time window with the exact arrival-order lateness rule.
 
     An event is late when its time is more than ``delay_minutes`` before the
-    greatest event time of anything delivered before it. The watermarked
-    dedup drops copies and events already late against earlier micro-batches
-    (and lets its state expire); inside a micro-batch the rule is applied in
-    arrival order (``order_col``, e.g. the source offset), with the greatest
-    event time of earlier micro-batches kept in ``{sink}/_max``. Each
-    micro-batch writes its partial counts under its own id, so a replay
-    replaces them; ``read_failure_alarm`` sums them.
+    greatest event time of anything delivered before it, and it is judged by
+    its first copy. The stream's state keeps each event's first arrival
+    (``order_col``, e.g. the source offset, which grows from one micro-batch
+    to the next) until the watermark passes it. The greatest event time and
+    arrival of earlier micro-batches are kept in ``{sink}/_max``: they tell
+    late events, and copies of events counted before. Each micro-batch writes
+    its partial counts under its own id, so a replay replaces them;
+    ``read_failure_alarm`` sums them. The arrivals of a micro-batch are ranked
+    in one task, so limit a backlog with the source's trigger options.
     """
-    delay = f"{delay_minutes} minutes"
     flat = mon.flatten_events(events.withColumn("_arrival", F.col(order_col)), keep=("_arrival",))
-    deduped = flat.withWatermark("ts", delay).dropDuplicates(["event_id", "ts"])
+    # The watermark drops what is exactly as old as it, which is still on time.
+    timed = flat.withWatermark("ts", f"{delay_minutes * 60_000 + 1} milliseconds")
+    firsts = timed.groupBy("event_id", "ts").agg(F.min(F.struct("_arrival", "state")).alias("_first")).select("ts", "_first.*")
     max_path, counts_path = f"{sink}/_max", f"{sink}/counts"
 
     def load(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        try:
-            prior = spark.read.parquet(max_path).where(F.col("_epoch") < epoch).agg(F.max("max_ts").alias("_prior"))
-        except Exception:
-            prior = spark.createDataFrame([(None,)], "_prior timestamp")
-        # One micro-batch is bounded by the trigger size, so its arrival order is ranked in one window.
+        prior = None
+        if path_exists(spark, max_path):
+            prior = spark.read.schema(_MAX_SCHEMA).parquet(max_path).where(F.col("_epoch") < epoch).agg(F.max("max_ts"), F.max("max_arrival")).first()
+        max_ts, max_arrival = prior or (None, None)
+        new = batch if max_arrival is None else batch.where(F.col("_arrival") > max_arrival)
         before = Window.orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = batch.withColumn("_pm", F.max("ts").over(before)).withColumn("_prior", prior.scalar())
-        bound = F.greatest(F.col("_pm"), F.col("_prior"))
+        bound = F.greatest(F.max("ts").over(before), F.lit(max_ts).cast("timestamp"))
+        ranked = new.withColumn("_bound", bound)
+        bound = F.col("_bound")
         on_time = ranked.where(bound.isNull() | (F.col("ts") >= bound - F.expr(f"INTERVAL {delay_minutes} MINUTES")))
         failures = on_time.where(F.col("state").isin(*states))
         counts = failures.groupBy(F.window("ts", period).alias("w")).agg(F.count(F.lit(1)).alias("failures"))
         counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
         tag = F.lit(epoch).cast("bigint").alias("_epoch")
         counts.select("*", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(counts_path)
-        top = batch.agg(F.max("ts").alias("max_ts")).select("max_ts", tag)
+        top = batch.agg(F.max("ts").alias("max_ts"), F.max("_arrival").cast("long").alias("max_arrival")).select("*", tag)
         top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(max_path)
 
-    w = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    w = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(load)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
 def read_failure_alarm(spark, sink: str) -> DataFrame:
     """Final alarm table of ``run_failure_alarm``: windows with at least one failure."""
-    parts = spark.read.parquet(f"{sink}/counts")
+    parts = spark.read.schema("window_start timestamp, window_end timestamp, failures long, _epoch long").parquet(f"{sink}/counts")
     return parts.groupBy("window_start", "window_end").agg(F.sum("failures").alias("failures")).where(F.col("failures") >= 1)

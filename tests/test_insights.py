@@ -138,3 +138,10 @@ def test_fetch_urls_keeps_failures(spark):
     assert got[1].content == b"<a href='x.csv'>x</a>" and got[1].error is None
     assert got[2].content is None and got[2].error
     assert got[3].error.startswith("scheme not allowed") and got[4].error == "no url"
+
+
+def test_audit_sample_depends_on_rows_and_seed_only(spark, sf0001, tmp_path):
+    for table in ("registry_rows", "registry_files"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    a, b = (sorted(map(str, insights.audit_sample(spark, folder).collect())) for folder in (sf0001, str(tmp_path)))
+    assert a == b

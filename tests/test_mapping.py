@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from snapshot_ledger.functions.casts import lenient_text
 from snapshot_ledger.operators.mapping import apply_mapping, length_violations, split_loadable
 from snapshot_ledger.presets import SOURCE_COLUMNS, registry_spec
 
@@ -56,3 +58,15 @@ def test_upper_case_source_names_bind(spark):
     df = _rows(spark, [("9", "Owner")])
     df = df.select(*[F.col(c).alias(c.upper()) for c in df.columns])
     assert apply_mapping(df, registry_spec(), carry=()).first().owner_lessor == "Owner"
+
+
+@pytest.mark.parametrize(
+    "kind,text,stored",
+    [
+        ("bigint", "3000000000", "3000000000"), ("bigint", "9223372036854775808", None), ("double", " 2.50 ", "2.5"), ("double", "x", None),
+        ("date", "2024-02-03", "2024-02-03"), ("date", "2024-02-30", None), ("timestamp", "2024-02-03 04:05", "2024-02-03 04:05:00"),
+    ],
+)
+def test_text_takes_the_form_of_its_declared_type(spark, kind, text, stored):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(lenient_text(F.col("t"), kind).alias("s")).first().s == stored
