@@ -155,6 +155,26 @@ def test_shards_are_even_and_gapless(made):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_keep_copies_together(spark):
+    """Groups of 2, 10 and 30 equal made-up texts among single ones: a cut between shards parts one group at most."""
+    texts = [f"group {size} {g}" for size, times in ((2, 150), (10, 30), (30, 10)) for g in range(times) for _ in range(size)]
+    texts += [f"single {i}" for i in range(1_600)]
+    random.Random(3).shuffle(texts)
+    homes = collections.defaultdict(set)
+    for r in sharding.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=8).collect():
+        homes[texts[r.doc_id]].add(r.shard)
+    assert len(homes) == 1_790 and sum(len(h) > 1 for h in homes.values()) == 0
+
+
+def test_label_propagation_ends_with_groups_in_one_shard(spark):
+    links = [(100 * g + i, 100 * g) for g in range(60) for i in range(1, 2 + g % 30)]
+    labels = sharding.propagate_labels(spark.range(20_000).toDF("node"), spark.createDataFrame(links, "src long, dst long"), 8).collect()
+    homes = collections.defaultdict(set)
+    for r in labels:
+        homes[r.node // 100].add(r.shard)
+    assert len(labels) == len(links) + 60 and all(len(h) == 1 for h in homes.values())
+
+
 @pytest.mark.parametrize("job, label", [(quality.scored_documents, "quality"), (toxicity.scored_documents, "toxic")])
 def test_scores_hold_on_held_out_documents(spark, job, label):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
