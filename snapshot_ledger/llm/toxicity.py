@@ -46,7 +46,7 @@ def sentences(part: Chunk) -> np.ndarray:
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels, weight = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        labels = batch.column(0).to_numpy()
         for part in chunks(batch.column(2)):
             name, word, starts = features(part)
             text = np.searchsorted(part.offsets, starts, "right")[word] - 1
@@ -56,7 +56,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             new[1:] = (name[1:] != name[:-1]) | (text[1:] != text[:-1])
             name, row = name[new], text[new] + part.first
             unique, at = np.unique(name, return_inverse=True)
-            counts = [np.bincount(at, weight[row] * (labels[row] == k), len(unique)) for k in (0, 1)]
+            counts = [np.bincount(at, labels[row] == k, len(unique)) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), *map(pa.array, counts)], ["feature", "clean", "toxic"])
 
 
@@ -107,9 +107,13 @@ class SentenceModel:
 
 
 def learn(known: DataFrame) -> SentenceModel:
-    """Train on a bounded sample of (label, weight, text)."""
+    """Train on a bounded sample of (label, weight, text).
+
+    Words are chosen by how many documents of the sample have them. Weights count in the fit only, so
+    a word of one document stays rare however many documents that one stands for.
+    """
     counts = known.mapInArrow(_feature_counts, "feature long, clean double, toxic double").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    base = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    base = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("label").alias("n")).collect()}
     if len(base) < 2:
         return SentenceModel(np.zeros(0, np.uint64))
     lift = (F.col("toxic") / base[1]) / ((F.col("clean") + 0.5) / base[0])

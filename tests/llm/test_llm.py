@@ -184,6 +184,14 @@ def test_scores_hold_on_held_out_documents(spark, job, label):
     assert min(right) > 0.7 and max(right) > 0.97
 
 
+def test_toxic_words_are_chosen_alike_at_every_weight(spark):
+    """Made-up documents: one word in all toxic ones, and in each a word of its own."""
+    rows = [(k, f"{'zork' if k else 'fine'} own{k}{i:02}") for k in (0, 1) for i in range(12)]
+    known = spark.createDataFrame(rows, "label int, text string")
+    names = [toxicity.learn(known.select("label", F.lit(w).alias("weight"), "text")).names.tolist() for w in (1.0, 400.0)]
+    assert names[0] == names[1] and 0 < len(names[0]) < 12
+
+
 def test_empty_tables(spark, made):
     none = made.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
