@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from snapshot_ledger.llm.bpe import encoder, tokenizer_file
 from snapshot_ledger.llm.text import chunks
+from snapshot_ledger.session import checkpoint_root
 from snapshot_ledger.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -22,6 +23,8 @@ SEPARATOR = 0
 OWN_QUEUES = 255
 #: Tokens that a task holds back while a source waits for more text.
 RESERVE = 3_000_000
+#: Sequences that are worth a task of their own; the last one of each task can be short.
+TASK_SEQUENCES = 256
 
 
 class _Queue:
@@ -98,12 +101,34 @@ def round_robin(waiting: np.ndarray, shares: np.ndarray, deficits: np.ndarray, s
     return np.array(takes, np.int64).reshape(-1, len(shares))
 
 
-def source_shares(docs: DataFrame, source: str, text: str) -> dict:
-    """Share of the largest sources in all text; under None in a one-element tuple, that of the rest together."""
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(1)).alias("size"))
-    top = {r["source"]: r["size"] for r in sizes.orderBy(F.desc("size"), "source").limit(OWN_QUEUES).collect()}
-    total = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(1))).first()[0] or 1 if len(top) == OWN_QUEUES else sum(top.values()) or 1
-    return {k: v / total for k, v in top.items()} | {(None,): max(0.0, 1 - sum(top.values()) / total)}
+def count_tokens(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """(bucket, source, tokens): tokens of all texts with their separators, from (bucket, source, text)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(tokenizer)
+        for batch in batches:
+            for part in chunks(batch.column(2)):
+                kept = batch.slice(part.first, part.last - part.first)
+                yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1), pa.array(np.diff(own.ids(part)[1]) + 1, pa.int64())], ["bucket", "source", "tokens"])
+
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("tokens", T.LongType())])
+    return rows.mapInArrow(count, schema).groupBy("bucket", "source").agg(F.sum("tokens").alias("tokens"))
+
+
+def deal(counts: np.ndarray, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Task of each bucket of each queue, and what every task owes each queue at its start.
+
+    ``counts`` has the tokens of each bucket (rows) and queue (columns). Every queue is cut into
+    equal parts, as near as whole buckets allow, so each task gets its share of all sources. What a
+    task gets too much or too little all the same, the next one starts with.
+    """
+    total = counts.sum(0)
+    place = (np.cumsum(counts, 0) - counts / 2) / np.maximum(total, 1)
+    turned = (place + np.arange(len(total)) * 0.618034) % 1.0  # or the odd buckets of all queues would meet in the same tasks
+    task = np.minimum((turned * tasks).astype(np.int64), tasks - 1)
+    packed = np.stack([np.bincount(task[:, k], counts[:, k], tasks) for k in range(len(total))], 1)
+    owed = np.cumsum(packed.sum(1))[:, None] * (total / max(1, total.sum())) - np.cumsum(packed, 0)
+    return task, np.concatenate([np.zeros((1, len(total))), owed[:-1]])
 
 
 def pack_mixture(
@@ -119,24 +144,49 @@ def pack_mixture(
 
     Every document becomes its tokens plus one separator and is cut wherever a sequence needs it;
     no token is lost or repeated. ``shares`` maps sources to their target share of every sequence
-    and defaults to their share of the whole text. Returns a row for each piece: ``id``, ``source``,
+    and defaults to their share of all tokens. Returns a row for each piece: ``id``, ``source``,
     ``start`` and ``length`` in the document, ``ids_crc32`` of its ids as little-endian 32-bit
     integers, ``doc_tokens``, ``sequence_id`` and ``offset`` there.
 
-    Rows are dealt out by a hash, so every task sees all sources in proportion and none holds a
-    whole source. A task packs its rows as they stream by. Deficits carry over from window to
-    window; the rounding that earlier tasks leave over is where the next one starts. Only the last
-    sequence of a task can be short. Null texts are empty documents, a null source is a source of
+    A first pass counts the tokens of each source in buckets that a hash gives. They are dealt out so
+    that every task sees all sources in proportion and none holds a whole source. A task packs its
+    rows as they stream by. Deficits carry over from window to window, and a task starts with what
+    all tasks before it left over. Only the last sequence of a task can be short. Null texts are empty documents, a null source is a source of
     its own, repeated rows are packed as often as they occur, and an empty table gives no pieces.
     """
-    wanted = dict(shares) if shares is not None else source_shares(docs, source, text)
+    rows = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(most, min(8 * most, 8_192))
+    rows = rows.withColumn("deal", F.xxhash64("id", "text")).withColumn("bucket", F.pmod("deal", F.lit(buckets)).cast("int"))
+    checkpoint_root(docs.sparkSession)
+    counts = count_tokens(rows.select("bucket", "source", "text"), tokenizer).checkpoint()
+    if shares is None:
+        sizes = counts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+        wanted = {r["source"]: r["tokens"] for r in sizes.orderBy(F.desc("tokens"), "source").limit(OWN_QUEUES).collect()}
+        wanted[(None,)] = (counts.agg(F.sum("tokens")).first()[0] or 0) - sum(wanted.values())
+    else:
+        wanted = dict(shares)
     names = [k for k in wanted if k != (None,)]
     target = np.array([*(wanted[k] for k in names), wanted.get((None,), 0.0)], float)
     target = target / target.sum() if target.sum() > 0 else np.full(len(target), 1 / len(target))
     queue_of = {k: i for i, k in enumerate(names)}
 
-    rows = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
-    dealt = rows.withColumn("deal", F.xxhash64("id", "text")).repartition("deal").sortWithinPartitions("deal", "id", "source")
+    def with_queue(frame: DataFrame, column: str, kind: T.DataType, values: list) -> DataFrame:
+        """Add a value for each source with a queue of its own, null for the others."""
+        known = T.StructType([T.StructField("name", rows.schema["source"].dataType), T.StructField(column, kind)])
+        table = docs.sparkSession.createDataFrame(list(zip(names, values, strict=True)), known)
+        return frame.join(F.broadcast(table), frame["source"].eqNullSafe(table["name"]), "left")
+
+    found = with_queue(counts, "queue", T.IntegerType(), list(range(len(names)))).groupBy("bucket", F.coalesce("queue", F.lit(len(names))).alias("queue")).agg(F.sum("tokens").alias("tokens")).toArrow()
+    tokens = np.zeros((buckets, len(target)), np.int64)
+    tokens[found["bucket"].to_numpy(), found["queue"].to_numpy()] = found["tokens"].to_numpy()
+    tasks = int(max(1, min(most, tokens.sum() // (TASK_SEQUENCES * size))))
+    task_of, owed = deal(tokens, tasks)
+    starts = docs.sparkSession.sparkContext.broadcast(owed)
+    at = F.col("bucket") + 1
+    dealt = with_queue(rows, "tasks", T.ArrayType(T.IntegerType()), task_of[:, :-1].T.tolist())
+    dealt = dealt.withColumn("task", F.coalesce(F.element_at("tasks", at), F.element_at(F.lit(task_of[:, -1].tolist()), at)))
+    dealt = dealt.select("id", "source", "text", "deal", "task").repartitionById(tasks, "task").sortWithinPartitions("deal", "id", "source")
     kinds = {f.name: f.dataType for f in rows.schema.fields}
     numbers = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     schema = T.StructType([T.StructField(id, kinds["id"]), T.StructField("source", kinds["source"]), *(T.StructField(n, T.LongType()) for n in numbers)])
@@ -145,7 +195,7 @@ def pack_mixture(
         own = encoder(tokenizer)
         queues = [_Queue() for _ in target]
         task = TaskContext.get().partitionId()
-        deficits = (task * size * target) % 1.0
+        deficits = starts.value[task].copy()
         made = 0
         ids: list[pa.Array] = []  # of the rows since the last emptying, and before them those still in a queue
         sources: list[pa.Array] = []

@@ -76,6 +76,18 @@ def test_packing_keeps_every_token_once(made):
     assert max(want.values()) <= 1024
 
 
+def test_the_mixture_holds_across_tasks(spark):
+    """Made-up documents, long ones in a small source: after every sequence each source has its share of all tokens so far."""
+    rng = random.Random(4)
+    rows = [(i, "word " * (rng.randint(300, 900) if i % 20 == 0 else rng.randint(5, 60)), "long" if i % 20 == 0 else "ab"[i % 2]) for i in range(6_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    pieces = packing.pack_mixture(docs, tokenizer_file("byte_bpe_50k.json"), size=128).toPandas()
+    table = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0).sort_index().to_numpy()
+    so_far = table.cumsum(0)
+    off = np.abs(so_far - so_far.sum(1)[:, None] * table.sum(0) / table.sum())
+    assert len(set(pieces.sequence_id // 2**40)) > 4 and off.max() < 3_000
+
+
 def test_round_robin_keeps_to_the_shares():
     shares = np.array([0.7, 0.29, 0.01])
     takes = packing.round_robin(np.array([70_000, 29_000, 1_000]), shares, np.zeros(3), 100, 0)
