@@ -40,44 +40,24 @@ def distinct_records(df: DataFrame, keys, nulls: str = NULLS_DISTINCT) -> DataFr
     return df.where(~has_null(keys)).select(*keys).distinct().unionByName(df.where(has_null(keys)).select(*keys))
 
 
-def first_copies(df: DataFrame, keys, nulls: str = NULLS_DISTINCT) -> DataFrame:
-    """First copy of each record within one batch (copies are identical, so any copy serves)."""
-    keys = list(keys)
-    if nulls == NULLS_EQUAL:
-        return df.dropDuplicates(keys)
-    return df.where(~has_null(keys)).dropDuplicates(keys).unionByName(df.where(has_null(keys)))
+def record_digest(keys) -> Column:
+    """128-bit digest that equal key tuples share, NULLs being equal to each other.
 
-
-# Largest number of distinct batch record hashes broadcast to prefilter the existing side (8 bytes each).
-PREFILTER_MAX_KEYS = 4_000_000
+    Each value goes in with its length, so neither a NULL and an empty text nor shifted values can be confused.
+    """
+    texts = [F.col(k).cast("string") for k in keys]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*parts)))
 
 
-def new_records(batch: DataFrame, existing: DataFrame, keys, nulls: str = NULLS_DISTINCT,
-                prefilter_max_keys: int | None = PREFILTER_MAX_KEYS) -> DataFrame:
+def new_records(batch: DataFrame, existing: DataFrame, keys, nulls: str = NULLS_DISTINCT) -> DataFrame:
     """Batch rows that equal no existing row.
 
-    The existing side is reduced to its distinct non-NULL key tuples first
-    (partial aggregation before the shuffle); the anti join then reuses that
-    hash partitioning, so each side is shuffled once. When the batch holds at
-    most ``prefilter_max_keys`` distinct records (checked with a count), the
-    64-bit hashes of its records are broadcast and existing rows whose hash is
-    absent are dropped before the shuffle: they cannot match, and a hash
-    collision only keeps a row the exact comparison then handles. The existing
-    side is typically much larger than one batch, so this bounds the shuffle
-    by the batch instead of the history.
+    Of the existing side only 16-byte digests are shuffled, each once per task that holds it, however
+    wide its rows are and however many the batch has.
     """
-    keys = list(keys)
-    if nulls == NULLS_EQUAL:
-        ex = existing.select(*keys)
-    else:
-        ex = existing.where(~has_null(keys)).select(*keys)
-    if prefilter_max_keys:
-        record_hash = F.xxhash64(*[F.coalesce(F.col(k), F.lit("\u0000null")) for k in keys])
-        hashes = batch.select(record_hash.alias("_h")).distinct()
-        if hashes.limit(prefilter_max_keys + 1).count() <= prefilter_max_keys:
-            ex = ex.join(F.broadcast(hashes), record_hash == F.col("_h"), "left_semi")
-    ex = ex.distinct()
-    if nulls == NULLS_EQUAL:
-        cond = [batch[k].eqNullSafe(ex[k]) for k in keys]
-        return batch.join(ex, cond, "left_anti")
-    return batch.join(ex, keys, "left_anti")
+    digest = record_digest(keys)
+    if nulls != NULLS_EQUAL:
+        digest = F.when(~has_null(keys), digest)
+    known = existing.select(digest.alias("_digest")).where("_digest is not null").distinct()
+    return batch.withColumn("_digest", digest).join(known, "_digest", "left_anti").drop("_digest")

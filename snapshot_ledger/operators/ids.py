@@ -35,3 +35,27 @@ def assign_ids(df: DataFrame, order_cols, start: int, id_col: str = "id") -> Dat
     numbered = staged.join(F.broadcast(offsets), "_pid")
     ident = F.lit(start).cast("bigint") + F.col("_off") + (F.col("_mid") - F.col("_base")) + F.lit(1)
     return numbered.select(ident.alias(id_col), *cols)
+
+
+#: Most offsets that are sent to every task; beyond, they are joined by a shuffle.
+SENT_OFFSETS = 1_000_000
+
+
+def number_rows(df: DataFrame, start: int, by: str, id_col: str = "id") -> DataFrame:
+    """Ids start+1 .. start+n that rise with ``by``; the order of rows equal in it is open.
+
+    No row leaves its partition: each partition is sorted on ``by`` and frozen by a reliable
+    checkpoint, so a row's id is its place there plus the number of rows that come before.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = (
+        df.sortWithinPartitions(by)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint()
+    )
+    counts = staged.groupBy(by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base")).checkpoint()
+    before = Window.orderBy(by, "_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(by, "_pid", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_base") + start + 1).alias("_off"))
+    few = counts.count() <= SENT_OFFSETS
+    numbered = staged.join(F.broadcast(offsets) if few else offsets, [by, "_pid"])
+    return numbered.select((F.col("_mid") + F.col("_off")).alias(id_col), *df.columns)

@@ -1,59 +1,38 @@
 """The ledger: an append-only history table and a table of first-seen record versions.
 
-Both tables are Parquet. Each load writes a new folder of each table, named by its ``load_id``, then
-appends a commit record; readers see only committed loads. So both writes become visible together or
-not at all, what a stopped load left behind is never read, a batch loaded before is left as it is,
-and any later run can open the same ledger and go on. One writer at a time is assumed.
+Both are Parquet. A load writes new folders, then appends one file to the commit log that names them; readers
+see only what the log names. So all tables change together or not at all, and what a stopped load left
+behind is never read. A correction works the same way: it writes the changed rows anew and one commit
+swaps the folders. One writer at a time is assumed.
+
+Besides history and versions, a ledger keeps the rows that could not be stored (``quarantine``), the landed files that were
+loaded (``files``, so that every job loads only what is missing) and digests of erased parties (``erased``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshot_ledger.functions.keys import party_key
 from snapshot_ledger.operators import dedup
-from snapshot_ledger.operators.ids import assign_ids
-from snapshot_ledger.session import path_exists
+from snapshot_ledger.operators.ids import number_rows
+from snapshot_ledger.session import path_exists, remove_folder
 from snapshot_ledger.spec import NULLS_DISTINCT, NULLS_EQUAL
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("load_id", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("at", T.TimestampNTZType()),
-        T.StructField("history_rows", T.LongType()),
-        T.StructField("history_end", T.LongType()),
-        T.StructField("versions_rows", T.LongType()),
-        T.StructField("versions_end", T.LongType()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class Commit:
-    load_id: str
-    batch_id: int
-    seq: int
-    at: dt.datetime
-    history_rows: int
-    history_end: int
-    versions_rows: int
-    versions_end: int
+_LOG_SCHEMA = "seq long, load_id string, label string, table_name string, part string, batch_id long, rows long, last_id long, at timestamp_ntz, live boolean"
+#: Rows of one file after compaction.
+FILE_ROWS = 5_000_000
 
 
-def _record_hash(cols):
-    return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cols])
-
-
-def batch_id_of(date_col) -> "F.Column":
-    """Batch id of a snapshot date: the number yyyymmdd."""
-    return F.date_format(date_col, "yyyyMMdd").cast("bigint")
+def batch_id_of(date_col: Column) -> Column:
+    """Batch id of a snapshot date: the number yyyymmdd; 0 without a date."""
+    return F.coalesce(F.date_format(date_col, "yyyyMMdd").cast("bigint"), F.lit(0))
 
 
 def append_partitions(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
@@ -67,157 +46,220 @@ def append_partitions(df: DataFrame, path: str, partition_col: str = "batch_id")
 
 
 class Ledger:
-    """History and versions tables under ``root`` for records made of ``columns``."""
+    """The tables under ``root`` for records made of ``columns`` (names of text columns, or typed fields).
+
+    ``parties`` names the columns that hold a party and, for each, the column of its address.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, columns, nulls: str = NULLS_DISTINCT):
+    #: Loads written by this process. Only their folders may be removed.
+    _made: set[str] = set()
+
+    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str | T.StructField], nulls: str = NULLS_DISTINCT,
+                 parties: Mapping[str, str] | None = None):
         if nulls not in (NULLS_DISTINCT, NULLS_EQUAL):
             raise ValueError("nulls must be 'distinct' or 'equal'")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.columns = list(columns)
+        self.fields = [c if isinstance(c, T.StructField) else T.StructField(c, T.StringType()) for c in columns]
+        self.columns = [f.name for f in self.fields]
         self.nulls = nulls
-
-    # -- paths and reads -------------------------------------------------
-    @property
-    def history_path(self) -> str:
-        return f"{self.root}/history"
-
-    @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def files_path(self) -> str:
-        return f"{self.root}/files"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _table_schema(self) -> T.StructType:
-        fields = [T.StructField("id", T.LongType()), T.StructField("timestamp", T.TimestampNTZType())]
-        fields += [T.StructField(c, T.StringType()) for c in self.columns]
-        fields += [T.StructField("batch_id", T.LongType())]
-        return T.StructType(fields)
+        self.parties = dict(parties or {})
+
+    # -- reads -----------------------------------------------------------
+    def _schema(self, table: str) -> T.StructType:
+        if table == "files":
+            return T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+        if table == "erased":
+            return T.StructType([T.StructField("party", T.StringType()), T.StructField("batch_id", T.LongType())])
+        key = [T.StructField("record_key", T.BinaryType())] if table == "versions" else []
+        tail = [("batch_id", T.LongType()), ("file_id", T.LongType()), ("load_id", T.StringType())]
+        head = [("id", T.LongType()), ("timestamp", T.TimestampNTZType())]
+        return T.StructType([T.StructField(*f) for f in head] + self.fields + [T.StructField(*f) for f in tail] + key)
 
     def _log(self) -> DataFrame:
-        """The commit log: one small record per committed batch."""
-        if not path_exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+        """One row per written folder and batch, and one for each folder taken out again."""
+        path = f"{self.root}/_commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
 
-    def commits(self) -> list[Commit]:
-        """The committed batches in the order of their loads."""
-        return [Commit(**r.asDict()) for r in self._log().orderBy("seq").collect()]
+    def _live(self, table: str | None = None) -> list[Row]:
+        """Log rows of the folders that readers see, in the order of their commits."""
+        log = self._log().orderBy("seq", "batch_id").collect()
+        gone = {r.part for r in log if not r.live}
+        return [r for r in log if r.live and r.part not in gone and table in (None, r.table_name)]
 
-    def _committed(self, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-        """Rows of committed loads; an empty table with the declared schema before the first load."""
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])).parquet(path)
-        return stored.join(self._log().select(*keys), keys, "left_semi").select(*schema.names)
+    def _read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        found = sorted({r.part for r in self._live(table) if r.rows} if parts is None else set(parts))
+        if not found:
+            return self.spark.createDataFrame([], self._schema(table))
+        return self.spark.read.schema(self._schema(table)).parquet(*[f"{self.root}/{p}" for p in found])
 
     def history(self) -> DataFrame:
-        return self._committed(self.history_path, self._table_schema(), ["load_id", "batch_id"])
+        return self._read("history")
 
     def versions(self) -> DataFrame:
-        return self._committed(self.versions_path, self._table_schema(), ["load_id", "batch_id"])
+        return self._read("versions").drop("record_key")
+
+    def quarantine(self) -> DataFrame:
+        """Rows that were too long to be stored, with the load time of their batch."""
+        return self._read("quarantine")
 
     def loaded_files(self) -> DataFrame:
-        """``file_id`` of every landed file that a load named as its source."""
-        return self._committed(self.files_path, T.StructType([T.StructField("file_id", T.LongType())]), ["load_id"])
+        """``file_id`` of every landed file that was loaded, by whichever job."""
+        return self._read("files").select("file_id")
+
+    def commits(self) -> list[Row]:
+        """The loaded batches in the order of their loads, with their rows in history."""
+        return self._live("history")
 
     def has_batch(self, batch_id: int) -> bool:
-        return not self._log().where(F.col("batch_id") == batch_id).isEmpty()
+        return any(r.batch_id == batch_id for r in self.commits())
+
+    def labels(self) -> DataFrame:
+        """(load_id, label) of every load: one row per load."""
+        return self._log().select("load_id", "label").distinct()
 
     # -- loading ---------------------------------------------------------
-    def load(self, batch: DataFrame, batch_id: int, at: dt.datetime, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    def load(self, batch: DataFrame, batch_id: int, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
         """Load one batch: every row to history, unseen records to versions; returns the batch's rows of both.
 
-        A batch already committed stays as it is. ``files`` lists the ``file_id`` values the rows came from.
+        A batch already committed stays as it is.
         """
-        self.load_batches(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *self.columns), {batch_id: at}, files=files)
+        self.load_batches(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), {batch_id: at})
         of_batch = F.col("batch_id") == batch_id
         return self.history().where(of_batch), self.versions().where(of_batch)
 
-    def load_batches(self, rows: DataFrame, ats: dict[int, dt.datetime], per_pass: int | None = None,
-                     files: DataFrame | None = None) -> list[int]:
-        """Load many batches in ascending batch_id, skipping committed ones; returns the batch ids loaded.
-
-        ``rows`` carries a ``batch_id`` column. With ``per_pass=1`` each batch is
-        its own job and commit; a larger pass computes several consecutive
-        batches in one set-based job (first sighting by earliest batch, ids
-        ordered by batch) and commits them together, which gives the same
-        tables with one shuffle instead of one per batch.
+    def load_batches(self, rows: DataFrame, ats: dict[int, dt.datetime]) -> list[int]:
+        """Load the batches of ``ats`` (load time by batch id) that are not committed yet, in one pass; returns their ids."""
+        done = {r.batch_id for r in self.commits()}
+        pending = {b: at for b, at in sorted(ats.items()) if b not in done}
+        if pending:
+            times = self.spark.createDataFrame([(b, at.isoformat(" ")) for b, at in pending.items()], "batch_id long, _at string")
+            self.add(rows.join(F.broadcast(times.withColumn("_at", F.col("_at").cast("timestamp_ntz"))), "batch_id"), pending)
+        return list(pending)
+
+    def add(self, rows: DataFrame, batches: Iterable[int] = (), files: DataFrame | None = None, quarantined: DataFrame | None = None,
+            label: str = "") -> None:
+        """Append rows as one commit: all to history, and to versions the first sighting of each record it lacks.
+
+        ``rows`` has the record's columns, ``batch_id`` and ``_at`` (load time), and may have ``file_id`` and
+        ``_order``: of equal records in a load, the one of least order, then earliest batch, counts. Ids
+        rise from load to load and from batch to batch. ``files`` lists the landed files the rows came from, ``batches``
+        names batches to record even if they have no rows, and ``label`` says which run this was.
         """
-        done = {r.batch_id for r in self._log().where(F.col("batch_id").isin(list(ats))).select("batch_id").collect()}
-        pending = sorted(set(ats) - done)
-        step = per_pass or max(len(pending), 1)
-        extra = [c for c in ("_order", "_at") if c in rows.columns]
-        for i in range(0, len(pending), step):
-            chunk = pending[i : i + step]
-            part = rows.where(F.col("batch_id").isin(chunk)).select("batch_id", *extra, *self.columns)
-            self._write_pass(part, {b: ats[b] for b in chunk}, files)
-        return pending
-
-    def _ats(self, ats: dict[int, dt.datetime]) -> DataFrame:
-        data = [(int(b), a.strftime("%Y-%m-%d %H:%M:%S.%f")) for b, a in ats.items()]
-        df = self.spark.createDataFrame(data, "batch_id bigint, at string")
-        return df.select("batch_id", F.col("at").cast("timestamp_ntz").alias("at"))
-
-    def _write_pass(self, rows: DataFrame, at_by_batch: dict[int, dt.datetime], files: DataFrame | None) -> None:
-        """Write and commit one pass of batches. Rows may carry their own ``_order`` and ``_at``.
-
-        Without them, a row's order is its batch and its load time the batch's.
-        With them (e.g. one micro-batch of many landed files), the earliest
-        ``_order`` inside the pass is the first sighting and stamps its ``_at``.
+        last = {r.table_name: r.last for r in self._log().groupBy("table_name").agg(F.max("last_id").alias("last")).collect()}
+        load_id = self._new_load()
+        rows = self._prepared(rows, load_id)
+        # The numbered rows are stored once; both tables are made from that copy.
+        numbered = number_rows(rows, last.get("history") or 0, "batch_id").withColumn("record_key", self.record_key())
+        first = numbered.where("record_key is not null").groupBy("record_key").agg(F.min(F.struct("_order", "batch_id", "id")).alias("first"))
+        known = self._read("versions").where("record_key is not null").select("record_key")
+        fresh = first.join(known, "record_key", "left_anti").select("first.id")
+        new = numbered.join(fresh, "id", "left_semi").unionByName(numbered.where("record_key is null"))
+        entries = self._store("history", load_id, numbered, batches)
+        entries += self._store("versions", load_id, number_rows(new.drop("id"), last.get("versions") or 0, "batch_id"))
+        if quarantined is not None:
+            entries += self._store("quarantine", load_id, self._prepared(quarantined, load_id).withColumn("id", F.lit(None).cast("long")))
+        if files is not None:
+            entries += self._store("files", load_id, files)
+        self._commit(load_id, entries, label=label)
+
+    def record_key(self) -> Column:
+        """Digest by which equal records are recognised; null for a record that equals nothing."""
+        key = dedup.record_digest(self.columns)
+        return key if self.nulls == NULLS_EQUAL else F.when(~dedup.has_null(self.columns), key)
+
+    def _prepared(self, rows: DataFrame, load_id: str) -> DataFrame:
+        spare = {"file_id": F.lit(None).cast("long"), "_order": F.lit(0)}
+        for name, value in spare.items():
+            rows = rows if name in rows.columns else rows.withColumn(name, value)
+        rows = rows.select("batch_id", "_order", F.col("_at").alias("timestamp"), "file_id", *self.columns, F.lit(load_id).alias("load_id"))
+        return self.without_parties(rows, self._read("erased").select("party")) if self._live("erased") else rows
+
+    def without_parties(self, rows: DataFrame, digests: DataFrame) -> DataFrame:
+        """Blank out each party whose digest is listed, and its address."""
+        for name, address in self.parties.items():
+            listed = digests.distinct().select(F.col("party").alias("_party"), F.lit(True).alias("_listed"))
+            rows = rows.withColumn("_party", party_digest(F.col(name))).join(listed, "_party", "left")
+            for c in (name, address):
+                rows = rows.withColumn(c, F.when(F.col("_listed"), "").otherwise(F.col(c)))
+            rows = rows.drop("_party", "_listed")
+        return rows
+
+    # -- corrections -----------------------------------------------------
+    def replace(self, changes: Mapping[str, tuple[Iterable[str], DataFrame]], erased: DataFrame | None = None, files: int | None = None) -> list[str]:
+        """In one commit, swap folders of some tables for new rows: {table: (folders taken out, rows put in)}.
+
+        Rows keep their ids. With ``files`` each table is written as that many files across batches. Afterwards the old
+        folders are removed if this process wrote them; returns the others, which may be deleted once no reader uses them.
         """
-        last = self._log().agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("seq", "history_end", "versions_end")]).first()
+        load_id, entries, gone = self._new_load(), [], []
+        for table, (parts, rows) in changes.items():
+            parts = sorted(parts)
+            gone += [(table, p) for p in parts]
+            if table == "versions":
+                rows = rows.withColumn("record_key", self.record_key())
+            batches = {r.batch_id for r in self._live(table) if r.part in parts and not r.rows}
+            entries += self._store(table, load_id, rows, batches, files)
+        if erased is not None:
+            entries += self._store("erased", load_id, erased.withColumn("batch_id", F.lit(0).cast("long")))
+        self._commit(load_id, entries, gone)
+        left = []
+        for _, part in gone:
+            if part.split("/")[1] in self._made:
+                remove_folder(self.spark, f"{self.root}/{part}")
+            else:
+                left.append(f"{self.root}/{part}")
+        return left
+
+    def parts(self, table: str, batch_id: int | None = None) -> set[str]:
+        """Folders of a table that readers see; only those with rows of a batch, if one is named."""
+        return {r.part for r in self._live(table) if batch_id in (None, r.batch_id)}
+
+    def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
+        return self._read(table, parts)
+
+    def compact(self, file_rows: int = FILE_ROWS) -> list[str]:
+        """Rewrite each table into few large files with the same rows, ordered by batch and id. Returns as ``replace`` does."""
+        changes, files = {}, 1
+        for table in ("history", "versions", "quarantine", "files"):
+            live = self._live(table)
+            if len({r.part for r in live}) > 1:
+                files = max(files, -(-sum(r.rows for r in live) // file_rows))
+                changes[table] = ({r.part for r in live}, self._read(table))
+        return self.replace(changes, files=files) if changes else []
+
+    # -- writes ----------------------------------------------------------
+    def _new_load(self) -> str:
         load_id = uuid.uuid4().hex
-        cols = self.columns
-        if "_at" not in rows.columns:
-            rows = rows.join(F.broadcast(self._ats(at_by_batch)), "batch_id").withColumnRenamed("at", "_at")
-        if "_order" not in rows.columns:
-            rows = rows.withColumn("_order", F.col("batch_id"))
-        # A record hash ahead of the text columns settles nearly every sort comparison on one long;
-        # the columns still break ties, so the order stays a function of the rows.
-        rows = rows.select("batch_id", "_order", "_at", *cols).withColumn("_rh", _record_hash(cols))
-        order = ["batch_id", "_order", "_rh", *cols]
-        # The id pass checkpoints the numbered rows; the versions are derived from that copy,
-        # so the input is computed once per pass.
-        staged = assign_ids(rows, order, last.history_end)
-        hist = staged.select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
-        rows = staged.drop("id", "_rh")
-
-        # First sighting inside the pass: the earliest row holding each record.
-        first = F.min(F.struct("batch_id", "_order", "_at")).alias("_f")
-        if self.nulls == NULLS_EQUAL:
-            cand = rows.groupBy(*cols).agg(first)
+        self._made.add(load_id)
+        return load_id
+
+    def _store(self, table: str, load_id: str, rows: DataFrame, batches: Iterable[int] = (), files: int | None = None) -> list[tuple]:
+        """Write a load's part of a table, a folder per batch or ``files`` files for all; returns its log rows."""
+        names = self._schema(table).names
+        folder = f"{table}/{load_id}"
+        out = rows.select(*names)
+        if files is None:
+            out.withColumn("part", F.col("batch_id")).write.partitionBy("part").parquet(f"{self.root}/{folder}")
         else:
-            nn = rows.where(~dedup.has_null(cols)).groupBy(*cols).agg(first)
-            cand = nn.unionByName(rows.where(dedup.has_null(cols)).select(*cols, F.struct("batch_id", "_order", "_at").alias("_f")))
-        cand = cand.select(*cols, "_f.batch_id", "_f._order", "_f._at").withColumn("_rh", _record_hash(cols))
-        fresh = dedup.new_records(cand, self.versions().select(*cols), cols, self.nulls)
-        vers = assign_ids(fresh, order, last.versions_end).select("id", F.col("_at").alias("timestamp"), *cols, "batch_id")
-
-        h_counts = self._store(hist, f"{self.history_path}/load_id={load_id}")
-        v_counts = self._store(vers, f"{self.versions_path}/load_id={load_id}")
-        if files is not None:
-            files.select(F.col("file_id").cast("bigint")).write.parquet(f"{self.files_path}/load_id={load_id}")
-
-        records, h_end, v_end = [], last.history_end, last.versions_end
-        for k, b in enumerate(sorted(at_by_batch), 1):
-            h_end += h_counts.get(b, 0)
-            v_end += v_counts.get(b, 0)
-            records.append((load_id, b, last.seq + k, at_by_batch[b], h_counts.get(b, 0), h_end, v_counts.get(b, 0), v_end))
-        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
-
-    def _store(self, rows: DataFrame, path: str) -> dict[int, int]:
-        """Write a load's part of a table; returns its number of rows per batch."""
-        rows.write.partitionBy("batch_id").parquet(path)
-        stored = self.spark.read.schema(self._table_schema()).parquet(path)
-        return {r.batch_id: r["count"] for r in stored.groupBy("batch_id").count().collect()}
+            order = ["batch_id", *(["id"] if "id" in names else [])]
+            (out.coalesce(1) if files == 1 else out.repartitionByRange(files, *order)).sortWithinPartitions(*order).write.parquet(f"{self.root}/{folder}")
+        stored = self.spark.read.schema(self._schema(table)).parquet(f"{self.root}/{folder}")
+        last, at = (F.max("id"), F.max("timestamp")) if "id" in names else (F.lit(None).cast("long"), F.lit(None).cast("timestamp_ntz"))
+        counts = {r.batch_id: r for r in stored.groupBy("batch_id").agg(F.count("*").alias("n"), last.alias("last"), at.alias("at")).collect()}
+        part = lambda b: folder if files is not None else f"{folder}/part={b}"
+        entries = [(table, part(b), b, r.n, r.last, r.at, True) for b, r in counts.items()]
+        return entries + [(table, part(b), b, 0, None, None, True) for b in set(batches) - set(counts)]
+
+    def _commit(self, load_id: str, entries: list[tuple], gone: Iterable[tuple[str, str]] = (), label: str = "") -> None:
+        seq = (self._log().agg(F.max("seq")).first()[0] or 0) + 1
+        entries = entries + [(table, part, None, None, None, None, False) for table, part in gone]
+        log = [(seq, load_id, label, *e) for e in entries]
+        self.spark.createDataFrame(log, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+
+def party_digest(name: Column) -> Column:
+    """Digest by which an erased party is recognised without keeping its name."""
+    return F.sha2(party_key(name), 256)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,12 @@ from snapshot_ledger.operators.files import current_file_info
 from snapshot_ledger.operators.ids import assign_ids as assign_ids_op
 from snapshot_ledger.operators.mapping import apply_mapping, require_lengths, split_loadable
 from snapshot_ledger.plans.context import RegistryData
+from snapshot_ledger.operators.partitions import rows_in
 from snapshot_ledger.plans.ledger import Ledger, append_partitions, batch_id_of
+from snapshot_ledger.presets import PARTY_ADDRESSES
 from snapshot_ledger.session import scratch_dir
 from snapshot_ledger.sources import jdbc
+from snapshot_ledger.spec import LoadSpec
 
 
 def snapshot_batches(reg: RegistryData) -> tuple[DataFrame, DataFrame]:
@@ -34,39 +37,52 @@ def snapshot_batches(reg: RegistryData) -> tuple[DataFrame, DataFrame]:
     return rows, ats
 
 
-def _at_map(ats: DataFrame) -> dict[int, dt.datetime]:
-    """Batch load times; one row per snapshot date, so the map is bounded by the calendar."""
-    return {r.batch_id: r.at for r in ats.collect()}
-
-
 def _out(df: DataFrame, cols) -> DataFrame:
     return df.select("id", "timestamp", *cols)
 
 
-def _ledger(reg: RegistryData, root: str | None) -> Ledger:
-    """The ledger stored at ``root``, or a new one in the scratch area."""
-    return Ledger(reg.spark, root or scratch_dir(reg.spark, "ledger"), reg.spec.targets, reg.spec.nulls)
+def open_ledger(reg: RegistryData, root: str | None) -> Ledger:
+    """The registry's ledger stored at ``root``, or a new one in the scratch area."""
+    return Ledger(reg.spark, root or scratch_dir(reg.spark, "ledger"), reg.spec.targets, reg.spec.nulls, PARTY_ADDRESSES)
 
 
-def _load_partitions(reg: RegistryData, parts: DataFrame, at: dt.datetime | None, strict: bool, root: str | None) -> DataFrame:
-    cols = reg.spec.targets
-    ledger = _ledger(reg, root)
-    picked = parts.collect()  # the chosen partitions: one date, or one per year
-    if not picked:
-        return _out(ledger.history().limit(0), cols)
-    batch_id = max(int(p.snapshot_date.strftime("%Y%m%d")) for p in picked if p.snapshot_date is not None)
-    if ledger.has_batch(batch_id):
-        return _out(ledger.history().where(F.col("batch_id") == batch_id), cols)
-    # The batch is materialised once: quarantine and load both read this copy.
-    batch = reg.in_latest(reg.mapped, lexical=len(picked) > 1 or reg.spec.order == "lexical").checkpoint()
+def snapshot_files(current: DataFrame) -> DataFrame:
+    """(file_id, batch_id, _at) of current files: a snapshot's load time is the latest landing among them."""
+    files = current.where(F.col("snapshot_date").isNotNull()).select("file_id", "landed_at", batch_id_of(F.col("snapshot_date")).alias("batch_id"))
+    times = files.groupBy("batch_id").agg(F.max("landed_at").cast("timestamp_ntz").alias("_at"))
+    return files.join(times, "batch_id").select("file_id", "batch_id", "_at")
+
+
+def load_files(ledger: Ledger, rows: DataFrame, spec: LoadSpec, files: DataFrame, label: str = "", strict: bool = False) -> None:
+    """Load the rows of those ``files`` that no job has loaded into this ledger yet, as one commit.
+
+    Every load job ends here, so jobs, streams and catch-up runs can share a ledger in any order. ``files`` has ``file_id``,
+    ``batch_id``, ``_at`` (load time) and maybe ``_order``. Rows too long to store go to the quarantine,
+    or with ``strict`` stop the load before anything is written.
+    """
+    new = files.join(ledger.loaded_files(), "file_id", "left_anti").checkpoint()
+    ids = new.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
+    if ids.low is None:
+        return
+    # The range reaches the scan, which then skips row groups of other files.
+    landed = rows.where(F.col("file_id").between(ids.low, ids.high)).join(new, "file_id")
+    mapped = apply_mapping(landed, spec, carry=("file_id", "batch_id", "_at", "_order"))
     if strict:
-        require_lengths(batch, reg.spec)
-    loadable, quarantined = split_loadable(batch, reg.spec)
-    if at is None:
-        at = batch.agg(F.max("landed_at").cast("timestamp_ntz")).first()[0]
-    append_partitions(quarantined.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ledger.quarantine_path)
-    history, _ = ledger.load(loadable, batch_id, at)
-    return _out(history, cols)
+        require_lengths(mapped, spec)
+    loadable, too_long = split_loadable(mapped, spec)
+    batches = [r.batch_id for r in new.select("batch_id").distinct().collect()]
+    ledger.add(loadable, batches, new, too_long, label)
+
+
+def _load_partitions(reg: RegistryData, parts: DataFrame, at: dt.datetime | None, strict: bool, root: str | None) -> DataFrame:
+    """Load the current files of the chosen partitions as one batch; returns their rows in history."""
+    ledger = open_ledger(reg, root)
+    files = snapshot_files(rows_in(reg.current, parts))
+    one = files.agg(F.max("batch_id").alias("batch_id"), F.max("_at").alias("_at")).first()
+    if one.batch_id is not None:
+        load_time = F.lit(at or one["_at"]).cast("timestamp_ntz")
+        load_files(ledger, reg.rows, reg.spec, files.select("file_id", F.lit(one.batch_id).alias("batch_id"), load_time.alias("_at")), strict=strict)
+    return _out(ledger.history().join(files, "file_id", "left_semi"), reg.spec.targets)
 
 
 def load_latest_snapshot(spark: SparkSession, folder: str, at: dt.datetime | None = None, strict: bool = False,
@@ -87,52 +103,51 @@ def load_latest_snapshot_lexical(spark: SparkSession, folder: str, at: dt.dateti
     return _load_partitions(reg, reg.latest_lexical, at, False, ledger_root)
 
 
-def load_landed(reg: RegistryData, ledger: Ledger, run: int, landed_before: dt.datetime | None = None) -> None:
-    """Load the current files that no earlier run loaded, back-fills included, as batch ``run``.
-
-    ``landed_before`` (UTC) leaves out files that landed at or after that moment.
-    """
-    if ledger.has_batch(run):
-        return
-    seen = reg.files if landed_before is None else reg.files.where(F.col("landed_at") < F.lit(landed_before.replace(tzinfo=dt.UTC)))
-    new = current_file_info(seen).join(ledger.loaded_files(), "file_id", "left_anti").checkpoint()
-    at = new.agg(F.max("landed_at").cast("timestamp_ntz")).first()[0]
-    if at is not None:
-        rows, _ = split_loadable(apply_mapping(reg.rows.join(new.select("file_id"), "file_id", "left_semi"), reg.spec), reg.spec)
-        ledger.load(rows, run, at, new)
+#: Moments (UTC) up to which each run of ``continue_ledger`` sees landed files; the last run sees all.
+RUNS = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1), None)
 
 
-#: Moments up to which each run of ``continue_ledger`` sees landed files; the last run sees all.
-RUNS = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1), None)
+def landed_before(files: DataFrame, moment: dt.datetime | None) -> DataFrame:
+    """The files that had landed before a moment (UTC); all without one."""
+    return files if moment is None else files.where(F.col("landed_at") < F.lit(moment.replace(tzinfo=dt.UTC)))
 
 
 def continue_ledger(spark: SparkSession, folder: str, runs: Sequence[dt.datetime | None] = RUNS, ledger_root: str | None = None) -> DataFrame:
-    """Run the load job once per entry of ``runs`` on one stored ledger; each adds what landed since the last.
+    """Run the catch-up job once per entry of ``runs`` on one stored ledger; each adds what landed since the last, back-fills included.
 
     Returns history with the run of each row, and whether the row was also appended to versions: of
     equal rows of a run, that is the one with the least id.
     """
     reg = RegistryData(spark, folder)
-    ledger = _ledger(reg, ledger_root)
-    for run, landed_before in enumerate(runs, 1):
-        load_landed(reg, ledger, run, landed_before)
+    ledger = open_ledger(reg, ledger_root)
+    for run, moment in enumerate(runs, 1):
+        load_files(ledger, reg.rows, reg.spec, snapshot_files(current_file_info(landed_before(reg.files, moment))), str(run))
     cols = reg.spec.targets
     history = ledger.history()
-    first = history.where(~dedup.has_null(cols)).groupBy("batch_id", *cols).agg(F.min("id").alias("id"))
-    new = first.join(ledger.versions(), ["batch_id", *cols], "left_semi").select("id", F.lit(True).alias("_new"))
-    return history.join(new, "id", "left").select(
-        F.col("batch_id").cast("int").alias("run"), "id", *cols, (dedup.has_null(cols) | F.col("_new").isNotNull()).alias("new_version")
+    first = history.where(~dedup.has_null(cols)).groupBy("load_id", *cols).agg(F.min("id").alias("id"))
+    new = first.join(ledger.versions(), ["load_id", *cols], "left_semi").select("id", F.lit(True).alias("_new"))
+    return history.join(ledger.labels(), "load_id").join(new, "id", "left").select(
+        F.col("label").cast("int").alias("run"), "id", *cols, (dedup.has_null(cols) | F.col("_new").isNotNull()).alias("new_version")
     )
 
 
 def rebuild(reg: RegistryData, root: str, per_pass: int | None = None, before: int | None = None) -> Ledger:
-    """Load every snapshot batch in date order into a ledger at ``root``, resuming after the last commit."""
-    ledger = Ledger(reg.spark, root, reg.spec.targets, reg.spec.nulls)
-    rows, ats = snapshot_batches(reg)
-    at_map = _at_map(ats)
+    """Load every snapshot in date order into the ledger at ``root``; what it holds already is left out.
+
+    One pass gives the same tables as one load per snapshot: the first sighting of a record is that of
+    the earliest batch. With ``per_pass`` so many snapshots make a commit.
+    """
+    ledger = open_ledger(reg, root)
+    files = snapshot_files(reg.current)
     if before is not None:
-        at_map = {b: a for b, a in at_map.items() if b < before}
-    ledger.load_batches(rows, at_map, per_pass=per_pass)
+        files = files.where(F.col("batch_id") < before)
+    if per_pass is None:
+        load_files(ledger, reg.rows, reg.spec, files)
+        return ledger
+    left = files.join(ledger.loaded_files(), "file_id", "left_anti").select("batch_id").distinct()
+    batches = sorted(r.batch_id for r in left.collect())
+    for i in range(0, len(batches), per_pass):
+        load_files(ledger, reg.rows, reg.spec, files.where(F.col("batch_id").isin(batches[i : i + per_pass])))
     return ledger
 
 
@@ -150,17 +165,29 @@ def insert_with_unique(spark: SparkSession, folder: str, at: dt.datetime | None
     """Load the latest snapshot onto a ledger holding every earlier one; returns the versions it added."""
     reg = RegistryData(spark, folder)
     root = ledger_root or scratch_dir(spark, "ledger")
-    latest = reg.latest.collect()
-    cols = reg.spec.targets
-    if not latest:
-        return _out(_ledger(reg, root).versions().limit(0), cols)
-    latest_id = int(latest[0].snapshot_date.strftime("%Y%m%d"))
+    latest = reg.latest.first()
+    if latest is None:
+        return _out(open_ledger(reg, root).versions().limit(0), reg.spec.targets)
+    latest_id = int(latest.snapshot_date.strftime("%Y%m%d"))
     ledger = rebuild(reg, root, before=latest_id)
-    rows, ats = snapshot_batches(reg)
-    if at is None:
-        at = _at_map(ats.where(F.col("batch_id") == latest_id))[latest_id]
-    _, versions = ledger.load(rows.where(F.col("batch_id") == latest_id), latest_id, at)
-    return _out(versions, cols)
+    _load_partitions(reg, reg.latest, at, False, root)
+    return _out(ledger.versions().where(F.col("batch_id") == latest_id), reg.spec.targets)
+
+
+#: The daily load sees what landed before the first moment (UTC), the stream what landed before the second, the catch-up run all.
+SHARED_UNTIL = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))
+
+
+def job_rows(ledger: Ledger, cols: Iterable[str]) -> DataFrame:
+    """History with the job (a number, its loads' label) and file of each row, and the first job that loaded an equal record.
+
+    A row with a NULL equals nothing, so its own job counts.
+    """
+    cols = list(cols)
+    rows = ledger.history().join(ledger.labels(), "load_id").withColumn("job", F.col("label").cast("int"))
+    rows = rows.withColumn("_key", ledger.record_key())
+    first = rows.where("_key is not null").groupBy("_key").agg(F.min("job").alias("_first"))
+    return rows.join(first, "_key", "left").select("job", "file_id", *cols, F.coalesce("_first", "job").alias("version_job"))
 
 
 def append_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +220,7 @@ def query_tables(spark: SparkSession, folder: str, sql: str | None = None, ledge
     from the landed snapshots.
     """
     reg = RegistryData(spark, folder)
-    ledger = _ledger(reg, ledger_root) if ledger_root else rebuild(reg, scratch_dir(spark, "ledger"))
+    ledger = open_ledger(reg, ledger_root) if ledger_root else rebuild(reg, scratch_dir(spark, "ledger"))
     ledger.history().createOrReplaceTempView("history")
     ledger.versions().createOrReplaceTempView("versions")
     return spark.sql(sql or LOADS_PER_BATCH_SQL)

@@ -25,6 +25,14 @@ REGISTRY_MAPPING = (
 SOURCE_COLUMNS = [s for s, _, _ in REGISTRY_MAPPING]
 TARGET_COLUMNS = [t for _, t, _ in REGISTRY_MAPPING]
 
+# Stored columns that name a party, and the column of its address.
+PARTY_ADDRESSES = {
+    "owner_lessor": "owner_address",
+    "beneficiary": "beneficiary_address",
+    "creditor": "creditor_address",
+    "seizing_entity": "seizing_entity_address",
+}
+
 # Stored text columns hold at most this many characters.
 MAX_TEXT_LENGTH = 255
 

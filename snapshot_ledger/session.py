@@ -95,3 +95,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     fs, at = _hadoop_path(spark, path)
     fs.mkdirs(at)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling code wrote itself in this run."""
+    fs, at = _hadoop_path(spark, path)
+    fs.delete(at, True)

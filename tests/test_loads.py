@@ -140,8 +140,7 @@ def test_rows_of_a_stopped_load_are_never_read(spark, tmp_path):
     ledger = Ledger(spark, f"file://{tmp_path}/ledger", ["registration"])
     ledger.load(rows.limit(1), 1, dt.datetime(2024, 1, 1))
     # What a load leaves behind when it stops before its commit record.
-    ledger._store(rows.select(F.lit(7).alias("id"), F.lit(None).cast("timestamp_ntz").alias("timestamp"), "registration", F.lit(2).alias("batch_id")),
-                  f"{ledger.history_path}/load_id=stopped")
+    rows.select(F.lit(7).alias("id"), "registration", F.lit(2).alias("batch_id")).write.parquet(f"{ledger.root}/history/stopped/part=2")
     assert ledger.history().count() == 1
     ledger.load(rows, 2, dt.datetime(2024, 1, 2))
     assert sorted(r.id for r in ledger.history().collect()) == [1, 2, 3]
