@@ -34,3 +34,19 @@ def is_int64_text(col: Column) -> Column:
     """True when trimmed text is an optionally signed integer within 64 bits."""
     s = strip_ws(col)
     return s.rlike(_INTEGER) & s.try_cast("bigint").isNotNull()
+
+
+#: What the text of a typed value must look like. Numbers take ASCII digits only, moments have no zone.
+FORMS = {
+    "int": r"^[+-]?[0-9]+$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?[0-9]+(\.[0-9]+)?$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$",
+}
+
+
+def typed_value(col: Column, kind: str) -> Column:
+    """Text as a value of a type of FORMS, without surrounding white space; null if it isn't written in the type's form or names no value."""
+    text = strip_ws(col)
+    return F.when(text.rlike(FORMS[kind]), text.try_cast("timestamp_ntz" if kind == "timestamp" else kind))

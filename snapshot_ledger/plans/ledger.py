@@ -140,16 +140,18 @@ class Ledger:
         return list(pending)
 
     def add(self, rows: DataFrame, batches: Iterable[int] = (), files: DataFrame | None = None, quarantined: DataFrame | None = None,
-            label: str = "") -> None:
+            label: str = "", emptied: Iterable[str] = ()) -> None:
         """Append rows as one commit: all to history, and to versions the first sighting of each record it lacks.
 
         ``rows`` has the record's columns, ``batch_id`` and ``_at`` (load time), and may have ``file_id`` and
         ``_order``: of equal records in a load, the one of least order, then earliest batch, counts. Ids
         rise from load to load and from batch to batch. ``files`` lists the landed files the rows came from, ``batches``
-        names batches to record even if they have no rows, and ``label`` says which run this was.
+        names batches to record even if they have no rows, and ``label`` says which run this was. What the tables named in
+        ``emptied`` held before leaves them in the same commit.
         """
         last = {r.table_name: r.last for r in self._log().groupBy("table_name").agg(F.max("last_id").alias("last")).collect()}
         load_id = self._new_load()
+        gone = [(t, p) for t in emptied for p in sorted(self.parts(t))]
         rows = self._prepared(rows, load_id)
         # The numbered rows are stored once; both tables are made from that copy.
         numbered = number_rows(rows, last.get("history") or 0, "batch_id").withColumn("record_key", self.record_key())
@@ -163,7 +165,8 @@ class Ledger:
             entries += self._store("quarantine", load_id, self._prepared(quarantined, load_id).withColumn("id", F.lit(None).cast("long")))
         if files is not None:
             entries += self._store("files", load_id, files)
-        self._commit(load_id, entries, label=label)
+        self._commit(load_id, entries, gone, label)
+        self._remove(gone)
 
     def record_key(self) -> Column:
         """Digest by which equal records are recognised; null for a record that equals nothing."""
@@ -205,6 +208,10 @@ class Ledger:
         if erased is not None:
             entries += self._store("erased", load_id, erased.withColumn("batch_id", F.lit(0).cast("long")))
         self._commit(load_id, entries, gone)
+        return self._remove(gone)
+
+    def _remove(self, gone: Iterable[tuple[str, str]]) -> list[str]:
+        """Delete folders that no reader sees any more, if this process wrote them; returns the others."""
         left = []
         for _, part in gone:
             if part.split("/")[1] in self._made:

@@ -178,6 +178,14 @@ def insert_with_unique(spark: SparkSession, folder: str, at: dt.datetime | None
 SHARED_UNTIL = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))
 
 
+def load_latest(reg: RegistryData, ledger: Ledger, files: DataFrame, label: str = "") -> None:
+    """The daily load as of a moment: of the given landings, the current files of the latest snapshot that has rows."""
+    current = current_file_info(files)
+    with_rows = current.join(reg.rows.select("file_id").distinct(), "file_id", "left_semi")
+    latest = with_rows.agg(F.max("snapshot_date").alias("snapshot_date"))
+    load_files(ledger, reg.rows, reg.spec, snapshot_files(current.join(F.broadcast(latest), "snapshot_date", "left_semi")), label)
+
+
 def job_rows(ledger: Ledger, cols: Iterable[str]) -> DataFrame:
     """History with the job (a number, its loads' label) and file of each row, and the first job that loaded an equal record.
 

@@ -25,6 +25,12 @@ ats AS (
   FROM cur WHERE snapshot_date IS NOT NULL GROUP BY 1)
 """
 
+QUARANTINED = LOADABLE + f"""
+, quarantined AS (
+  SELECT {COLS}, CAST(strftime(snapshot_date, '%Y%m%d') AS BIGINT) AS batch_id
+  FROM mapped WHERE ({_ANY}) AND snapshot_date IS NOT NULL)
+"""
+
 CHECK_LENGTHS_SQL = PREFIX + "\nUNION ALL\n".join(
     f"SELECT file_id, registration, '{c}' AS column_name, CAST(length({c}) AS INTEGER) AS length "
     f"FROM mapped WHERE {_overflow(c)}"

@@ -88,6 +88,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(at)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that code outside Spark finds the same storage."""
+    fs, at = _hadoop_path(spark, path)
+    return fs.makeQualified(at).toString()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

@@ -48,7 +48,8 @@ def fetch_urls(df: DataFrame, url_col: str, timeout: float = 30.0,
 
     def run(batches):
         with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for pdf in batches:
+            # A few rows at a time: no more bodies are held at once than are fetched at once.
+            for pdf in (whole.iloc[i : i + parallelism] for whole in batches for i in range(0, len(whole), parallelism)):
                 got = list(pool.map(lambda u: fetch_one(u, timeout, schemes), pdf[url_col]))
                 out = pdf.copy()
                 out["http_status"] = pd.array([g[0] for g in got], dtype="Int32")

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("registry_pages", "file_downloads", "registry_files", "registry_rows", "job_events", "column_map")
+TABLES = ("registry_pages", "file_downloads", "registry_files", "registry_rows", "job_events", "column_map",
+          "inspection_rows", "inspection_map")
 
 
 def data_dir(sf: str) -> str:
