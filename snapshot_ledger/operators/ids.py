@@ -37,25 +37,29 @@ def assign_ids(df: DataFrame, order_cols, start: int, id_col: str = "id") -> Dat
     return numbered.select(ident.alias(id_col), *cols)
 
 
-#: Most offsets that are sent to every task; beyond, they are joined by a shuffle.
-SENT_OFFSETS = 1_000_000
+#: Most offsets that are worked out on the driver and sent to every task; beyond, a shuffle joins them.
+SENT_OFFSETS = 100_000
 
 
-def number_rows(df: DataFrame, start: int, by: str, id_col: str = "id") -> DataFrame:
+def number_rows(df: DataFrame, start: int, by: str, staging: str, id_col: str = "id") -> DataFrame:
     """Ids start+1 .. start+n that rise with ``by``; the order of rows equal in it is open.
 
-    No row leaves its partition: each partition is sorted on ``by`` and frozen by a reliable
-    checkpoint, so a row's id is its place there plus the number of rows that come before.
+    No row leaves its partition: each is sorted on ``by`` and written to the folder ``staging``, so a row's
+    place is fixed, and its id is that place plus the number of rows that come before. The result reads
+    ``staging``, which the caller may remove once it has used the result.
     """
-    checkpoint_root(df.sparkSession)
-    staged = (
-        df.sortWithinPartitions(by)
-        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint()
-    )
-    counts = staged.groupBy(by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base")).checkpoint()
-    before = Window.orderBy(by, "_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(by, "_pid", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_base") + start + 1).alias("_off"))
-    few = counts.count() <= SENT_OFFSETS
-    numbered = staged.join(F.broadcast(offsets) if few else offsets, [by, "_pid"])
-    return numbered.select((F.col("_mid") + F.col("_off")).alias(id_col), *df.columns)
+    place = [F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")]
+    df.sortWithinPartitions(by).select("*", *place).write.parquet(staging)
+    staged = df.sparkSession.read.parquet(staging)
+    counts = staged.groupBy(by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    few = counts.limit(SENT_OFFSETS + 1).collect()
+    if len(few) <= SENT_OFFSETS:
+        offsets, before = [], start + 1
+        for r in sorted(few, key=lambda r: (r[by], r["_pid"])):
+            offsets.append((r[by], r["_pid"], before - r["_base"]))
+            before += r["_n"]
+        offsets = F.broadcast(df.sparkSession.createDataFrame(offsets, f"{by} long, _pid int, _off long"))
+    else:
+        earlier = Window.orderBy(by, "_pid").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(by, "_pid", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_base") + start + 1).alias("_off"))
+    return staged.join(offsets, [by, "_pid"]).select((F.col("_mid") + F.col("_off")).alias(id_col), *df.columns)

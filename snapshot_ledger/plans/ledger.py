@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from snapshot_ledger.functions.keys import party_key
 from snapshot_ledger.operators import dedup
 from snapshot_ledger.operators.ids import number_rows
-from snapshot_ledger.session import path_exists, remove_folder
+from snapshot_ledger.session import path_exists, remove_folder, scratch_dir
 from snapshot_ledger.spec import NULLS_DISTINCT, NULLS_EQUAL
 
 _LOG_SCHEMA = "seq long, load_id string, label string, table_name string, part string, batch_id long, rows long, last_id long, at timestamp_ntz, live boolean"
@@ -154,19 +154,21 @@ class Ledger:
         gone = [(t, p) for t in emptied for p in sorted(self.parts(t))]
         rows = self._prepared(rows, load_id)
         # The numbered rows are stored once; both tables are made from that copy.
-        numbered = number_rows(rows, last.get("history") or 0, "batch_id").withColumn("record_key", self.record_key())
+        staging = scratch_dir(self.spark, "load")
+        numbered = number_rows(rows, last.get("history") or 0, "batch_id", f"{staging}/history").withColumn("record_key", self.record_key())
         first = numbered.where("record_key is not null").groupBy("record_key").agg(F.min(F.struct("_order", "batch_id", "id")).alias("first"))
         known = self._read("versions").where("record_key is not null").select("record_key")
         fresh = first.join(known, "record_key", "left_anti").select("first.id")
         new = numbered.join(fresh, "id", "left_semi").unionByName(numbered.where("record_key is null"))
         entries = self._store("history", load_id, numbered, batches)
-        entries += self._store("versions", load_id, number_rows(new.drop("id"), last.get("versions") or 0, "batch_id"))
+        entries += self._store("versions", load_id, number_rows(new.drop("id"), last.get("versions") or 0, "batch_id", f"{staging}/versions"))
         if quarantined is not None:
             entries += self._store("quarantine", load_id, self._prepared(quarantined, load_id).withColumn("id", F.lit(None).cast("long")))
         if files is not None:
             entries += self._store("files", load_id, files)
         self._commit(load_id, entries, gone, label)
         self._remove(gone)
+        remove_folder(self.spark, staging)
 
     def record_key(self) -> Column:
         """Digest by which equal records are recognised; null for a record that equals nothing."""
@@ -177,7 +179,7 @@ class Ledger:
         spare = {"file_id": F.lit(None).cast("long"), "_order": F.lit(0)}
         for name, value in spare.items():
             rows = rows if name in rows.columns else rows.withColumn(name, value)
-        rows = rows.select("batch_id", "_order", F.col("_at").alias("timestamp"), "file_id", *self.columns, F.lit(load_id).alias("load_id"))
+        rows = rows.select(F.col("batch_id").cast("long"), "_order", F.col("_at").alias("timestamp"), "file_id", *self.columns, F.lit(load_id).alias("load_id"))
         return self.without_parties(rows, self._read("erased").select("party")) if self._live("erased") else rows
 
     def without_parties(self, rows: DataFrame, digests: DataFrame) -> DataFrame:
@@ -247,7 +249,7 @@ class Ledger:
         """Write a load's part of a table, a folder per batch or ``files`` files for all; returns its log rows."""
         names = self._schema(table).names
         folder = f"{table}/{load_id}"
-        out = rows.select(*names)
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._schema(table)])
         if files is None:
             out.withColumn("part", F.col("batch_id")).write.partitionBy("part").parquet(f"{self.root}/{folder}")
         else:

@@ -7,10 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from snapshot_ledger.operators.mapping import split_loadable
 from snapshot_ledger.plans import corrections, loads
 from snapshot_ledger.plans import corrections_sql as sql
 from snapshot_ledger.plans.context import RegistryData
+from snapshot_ledger.plans.ledger import Ledger
 from snapshot_ledger.session import scratch_dir
+from snapshot_ledger.spec import ColumnRule, LoadSpec
 from tests.conftest import assert_same, duck, rows_of_spark
 
 TARGETS = [c.strip() for c in sql.COLS.split(",")]
@@ -77,11 +80,18 @@ def test_compaction_keeps_all_rows_in_fewer_files(spark, sf0001, ledger):
     assert ledger.history().count() == len(history)
 
 
-def test_released_rows_leave_the_quarantine(spark, sf0001, ledger):
-    reg = RegistryData(spark, sf0001)
-    waiting, stored = ledger.quarantine().count(), ledger.history().count()
-    spec = corrections.with_limit(reg.spec, 280)
-    released = corrections.release(ledger, spec).where("released").count()
-    assert 0 < released
-    assert (ledger.quarantine().count(), ledger.history().count()) == (waiting - released, stored + released)
-    assert corrections.release(ledger, spec).where("released").count() == 0
+def test_released_rows_leave_the_quarantine(spark):
+    """Made-up rows: the quarantine holds one text that a higher limit allows, twice, and one that stays too long."""
+    rules = tuple(ColumnRule(i, c, c, "varchar", 5) for i, c in enumerate(("registration", "owner_lessor"), 1))
+    spec = LoadSpec(rules)
+    ledger = Ledger(spark, scratch_dir(spark, "t-release"), spec.targets)
+    rows = spark.createDataFrame([("F-A", "short", 1), ("F-B", "longer", 1), ("F-B", "longer", 2), ("F-C", "much too long", 2)], "registration string, owner_lessor string, batch_id long")
+    good, bad = split_loadable(rows.withColumn("_at", F.make_date(F.lit(2024), F.lit(1), F.col("batch_id").cast("int")).cast("timestamp_ntz")), spec)
+    ledger.add(good, quarantined=bad)
+    released = corrections.release(ledger, corrections.with_limit(spec, 8))
+    assert sorted((r.released, r.timestamp.day, r.owner_lessor) for r in released.collect()) == [(False, 2, "much too long"), (True, 1, "longer"), (True, 2, "longer")]
+    assert [r.owner_lessor for r in ledger.quarantine().collect()] == ["much too long"]
+    assert sorted((r.id, r.owner_lessor) for r in ledger.history().collect()) == [(1, "short"), (2, "longer"), (3, "longer")]
+    assert sorted((r.id, r.owner_lessor, r.timestamp.day) for r in ledger.versions().collect()) == [(1, "short", 1), (2, "longer", 1)]
+    assert corrections.release(ledger, corrections.with_limit(spec, 8)).where("released").count() == 0
+    assert ledger.history().count() == 3 and ledger.quarantine().count() == 1
