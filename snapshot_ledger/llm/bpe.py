@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +60,7 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class PieceEncoder:
-    """Encoder for one byte-level BPE file, in either of two layouts.
+    """Encoder for one byte-level BPE file, in either of two layouts. It takes about 100 MB, so a task makes its own and lets it go.
 
     Without a word-end mark, white space belongs to the pieces and case counts. With one, texts
     are lower-cased after NFC and white space is dropped.
@@ -248,11 +247,5 @@ class PieceEncoder:
         return sorted(found)
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
-    """The encoder of a file, kept with what it has learnt for the life of the Python worker."""
-    return PieceEncoder(path)
-
-
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapshot_ledger.llm.bpe import encoder, tokenizer_file
+from snapshot_ledger.llm.bpe import PieceEncoder, tokenizer_file
 from snapshot_ledger.llm.text import chunks
 from snapshot_ledger.session import checkpoint_root
 from snapshot_ledger.sources.tables import read_table
@@ -105,7 +105,7 @@ def count_tokens(rows: DataFrame, tokenizer: str) -> DataFrame:
     """(bucket, source, tokens): tokens of all texts with their separators, from (bucket, source, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
+        own = PieceEncoder(tokenizer)
         for batch in batches:
             for part in chunks(batch.column(2)):
                 kept = batch.slice(part.first, part.last - part.first)
@@ -192,7 +192,7 @@ def pack_mixture(
     schema = T.StructType([T.StructField(id, kinds["id"]), T.StructField("source", kinds["source"]), *(T.StructField(n, T.LongType()) for n in numbers)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
+        own = PieceEncoder(tokenizer)
         queues = [_Queue() for _ in target]
         task = TaskContext.get().partitionId()
         deficits = starts.value[task].copy()

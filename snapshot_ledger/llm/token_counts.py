@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapshot_ledger.llm.bpe import encoder, lists, tokenizer_file
+from snapshot_ledger.llm.bpe import PieceEncoder, lists, tokenizer_file
 from snapshot_ledger.llm.text import chunks
 from snapshot_ledger.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, text: str = "text", col
     schema = T.StructType([*kept.schema.fields, T.StructField(column, T.ArrayType(T.IntegerType()))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
+        own = PieceEncoder(tokenizer)
         for batch in batches:
             for part in chunks(batch.column(batch.schema.get_field_index(text))):
                 rows = batch.slice(part.first, part.last - part.first)
