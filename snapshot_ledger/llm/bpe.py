@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 
 import numpy as np
@@ -22,6 +23,13 @@ from snapshot_ledger.llm.text import Chunk, prefix_hashes, span_hashes
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Ends a word in vocabularies that mark word ends. The byte occurs in no UTF-8 text.
 WORD_END = b"\xff"
+#: Capitals that are newer than Python's own tables (Unicode 16 and 17) and their small letters.
+NEW_CAPITALS = (
+    {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+    | {c: c + 0x20 for c in range(0x10D50, 0x10D66)}
+    | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}
+)
+_has_new_capital = re.compile("[" + "".join(map(chr, NEW_CAPITALS)) + "]").search
 _TABLE_BITS = 21
 _POOL_LIMIT = 12_000_000
 
@@ -164,6 +172,7 @@ class PieceEncoder:
         out = []
         for a, b in zip(ends[:-1], ends[1:], strict=True):
             text = unicodedata.normalize("NFC", raw[a:b].decode("utf-8"))
+            text = text.translate(NEW_CAPITALS) if _has_new_capital(text) else text
             out.append(text.replace("Σ", "σ").lower().encode("utf-8"))
         offsets = np.zeros(len(ends), np.int64)
         np.cumsum([len(x) for x in out], out=offsets[1:])
