@@ -17,6 +17,7 @@ def sample(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str, m
     ``weight`` is the number of labelled documents that one of the sample stands for. The chosen
     ids are few enough to broadcast; the texts stay distributed.
     """
+    texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("text"))
     known = labels.select(F.col(id).alias("_id"), F.col(label).cast("int").alias("label")).dropna().distinct()
     counts = {r["label"]: r["count"] for r in known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect()}
     parts = [
@@ -24,6 +25,6 @@ def sample(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str, m
         for k, n in sorted(counts.items())
     ]
     if not parts:
-        return docs.select(F.lit(0).alias("label"), F.lit(1.0).alias("weight"), F.col(text).alias("text")).limit(0)
+        return texts.select(F.lit(0).alias("label"), F.lit(1.0).alias("weight"), "text").limit(0)
     chosen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return docs.join(F.broadcast(chosen), docs[id] == F.col("_id")).select("label", "weight", F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), "_id").select("label", "weight", "text")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshot_ledger.llm.columns import spare
 from snapshot_ledger.llm.text import Chunk, chunks, mix, shingles, words
 from snapshot_ledger.operators.graph import connected_components
 from snapshot_ledger.session import checkpoint_root
@@ -236,11 +237,12 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate class: that with the least id."""
+    key, own = spare(docs, "key"), spare(docs, "own")
     _, texts = _text_classes(docs, id, text, threshold)
-    first = texts.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select(F.col("first.key").alias("_key"), F.col("first.id").alias("_id"))
-    keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))))
-    kept = keyed.join(first, "_key").where(F.col(id).eqNullSafe(F.col("_id")))
-    return kept.dropDuplicates(["_key"]).select(*docs.columns)
+    first = texts.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select(F.col("first.key").alias(key), F.col("first.id").alias(own))
+    keyed = docs.withColumn(key, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))))
+    kept = keyed.join(first, key).where(F.col(id).eqNullSafe(F.col(own)))
+    return kept.dropDuplicates([key]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

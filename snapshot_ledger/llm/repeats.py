@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshot_ledger.llm.columns import spare
 from snapshot_ledger.llm.text import Chunk, chunks, prefix_hashes, span_hashes
 from snapshot_ledger.sources.tables import read_table
 
@@ -326,8 +327,9 @@ def drop_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length
 
     Null texts stay null. Other columns are unchanged.
     """
-    spans = repeated_spans(docs, id, text, length).where("spans is not null").select(F.col("key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"])
-    joined = docs.withColumn("_key", F.xxhash64(id, text)).join(spans, "_key", "left").select(*docs.columns, "_spans")
+    key, cuts = spare(docs, "key"), spare(docs, "spans")
+    spans = repeated_spans(docs, id, text, length).where("spans is not null").select(F.col("key").alias(key), F.col("spans").alias(cuts)).dropDuplicates([key])
+    joined = docs.withColumn(key, F.xxhash64(id, text)).join(spans, key, "left").select(*docs.columns, cuts)
     at = docs.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,8 @@ from snapshot_ledger.sources.tables import read_table
 BLOCK_ROWS = 256
 GROUP_ROWS = 16_384
 GROUP_QUERIES = 4_096
-EMPTY = np.iinfo(np.int64).min
+#: No score; its negative is a 64-bit integer too.
+EMPTY = np.iinfo(np.int64).min + 1
 
 
 def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -40,7 +41,9 @@ def block_search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     blocks = [np.sort(order[s : s + BLOCK_ROWS]) for s in starts]
     blocks = [b[np.argsort(ids[b], kind="stable")] for b in blocks]
     most = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * max(1, vectors.shape[1])
-    kind = np.float64 if most < 1 << 52 else np.int64  # either way the sums are exact
+    # Sums are exact in each: bounds that pass 64 bits are added up as Python's own integers.
+    kind = np.float64 if most < 1 << 52 else np.int64 if most < 1 << 62 else object
+    order_by = np.float64 if kind is np.float64 else np.int64
     queries, forward = queries.astype(kind), [vectors[b].T.astype(kind) for b in blocks]
     high, low = (np.stack([f(b, axis=1) for b in forward], 1) for f in (np.max, np.min))
     bounds = np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low
@@ -58,10 +61,10 @@ def block_search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             own = (queries[rows] @ forward[b]).astype(np.int64)
             names = np.broadcast_to(ids[blocks[b]], own.shape)
             own = np.where(names == query_ids[rows, None], EMPTY, own)
-            best = np.argsort(-own.astype(kind), 1, kind="stable")[:, :k]  # columns are in order of id
+            best = np.argsort(-own.astype(order_by), 1, kind="stable")[:, :k]  # columns are in order of id
             all_scores = np.concatenate([scores[rows], np.take_along_axis(own, best, 1)], 1)
             all_names = np.concatenate([found[rows], np.where(np.take_along_axis(own, best, 1) == EMPTY, EMPTY, np.take_along_axis(names, best, 1))], 1)
-            best = np.lexsort((all_names, -all_scores.astype(kind), all_names == EMPTY), axis=-1)[:, :k]
+            best = np.lexsort((all_names, -all_scores.astype(order_by), all_names == EMPTY), axis=-1)[:, :k]
             scores[rows], found[rows] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_names, best, 1)
     return scores, found
 
@@ -71,7 +74,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec
 
     ``vector`` is an array of integers and ``id`` an integer key. Returns ``query_id``, ``rank`` from
     1, ``id`` and ``score``; ties go to the smaller id, and a query with fewer partners gets all.
-    Rows with a null id, vector or component take no part. Vectors are compared only with vectors
+    Rows with a null id, vector or component take no part. Scores must fit 64 bits. Vectors are compared only with vectors
     of the same length. Rows of a query's own id are left out.
 
     Rows and queries are dealt out into groups of bounded size, each pair of groups is searched by

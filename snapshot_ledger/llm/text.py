@@ -143,7 +143,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     left = first[text + 1] - np.arange(n)
     width = np.minimum(left, size)
     total = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         rolled = np.zeros(n, np.uint64)
         rolled[: n - k] = found.hashes[k:] * np.uint64(pow(MULTIPLIER, k + 2, 1 << 64))
         total += np.where(width > k, rolled, np.uint64(0))

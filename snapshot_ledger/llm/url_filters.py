@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapshot_ledger.llm.columns import spare
+
 FOREVER = "9999-12-31 00:00:00"
 
 
@@ -65,5 +67,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url: str = "url", f
     judged = active.groupBy("_url", "_at").agg(
         F.max_by("pattern", strength).alias("rule"), F.max_by("_verdict", strength).alias("verdict"), F.count_distinct("pattern").alias("n_rules")
     )
-    out = rows.join(judged, (rows[url] == judged["_url"]) & (rows[fetched_at].cast("timestamp") == judged["_at"]), "left").drop("_url", "_at")
+    page, at = spare(rows, "_url"), spare(rows, "_at")
+    judged = judged.withColumnsRenamed({"_url": page, "_at": at})
+    out = rows.join(judged, (F.col(url) == F.col(page)) & (F.col(fetched_at).cast("timestamp") == F.col(at)), "left").drop(page, at)
     return out.withColumns({"n_rules": F.coalesce("n_rules", F.lit(0)), "blocked": F.coalesce(F.col("verdict") == "block", F.lit(False))})

@@ -148,6 +148,16 @@ def test_search_equals_full_products(spark):
         assert [(-r.score, r.vec_id) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == best
 
 
+@pytest.mark.parametrize("size", [1 << 20, 1 << 28, 350_000_001])
+def test_search_is_exact_for_large_values(spark, size):
+    rng = np.random.default_rng(4)
+    rows = [(i, [int(x) * size for x in rng.integers(-3, 4, 5)]) for i in range(60)]
+    got = search.exact_top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0).collect()
+    for q in range(0, 60, 20):
+        best = sorted((-sum(a * b for a, b in zip(v, rows[q][1])), i) for i, v in rows if i != q)[:5]
+        assert [(-r.score, r.vec_id) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == best
+
+
 def test_captures_follow_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     entries = [("bad.org", "block", day(10), True), ("bad.org", "block", day(50), False), ("bad.org/ok", "allow", day(0), True), (None, "block", day(1), True)]
@@ -178,6 +188,42 @@ def test_shards_keep_copies_together(spark):
     assert len(homes) == 1_790 and sum(len(h) > 1 for h in homes.values()) == 0
 
 
+def test_linked_texts_share_shards_more_than_by_hash(spark):
+    """Made-up circles of 12 different texts, linked to their neighbours: a hash cuts 7 of 8 links, propagation less than half of that."""
+    rows = [(i, f"text {i}") for i in range(2_400)]
+    links = [(i, i - i % 12 + (i + step) % 12) for i in range(2_400) for step in (1, 2)]
+    placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=8, links=spark.createDataFrame(links, "src long, dst long")).collect()
+    home = {r.doc_id: r.shard for r in placed}
+    assert collections.Counter(home.values()) == {k: 300 for k in range(8)}
+    assert sum(home[a] != home[b] for a, b in links) < len(links) * 7 / 16
+
+
+def test_near_copies_are_linked(spark):
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base), " ".join(["new", *base]), " ".join(base[:150] + ["x"] + base[150:]), "other words altogether", "", None]
+    links = sharding.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert links and {(r.src, r.dst) for r in links} <= {(1, 0), (2, 0), (2, 1)}
+
+
+def test_columns_with_names_of_our_own_pass_through(spark):
+    """Made-up documents whose extra columns are named like those that operators add for themselves."""
+    names = ("_id", "_key", "key", "own", "spans", "label", "weight", "_text", "_url", "_at")
+    text = "one two three four five six seven eight nine ten " * 8
+    docs = spark.createDataFrame([(i, text if i < 2 else f"clean {i}", *names) for i in range(6)], "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(6)], "doc_id long, quality int, toxic int")
+    captures = docs.withColumn("url", F.lit("http://a.org/")).withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp"))
+    entries = spark.createDataFrame([("a.org", "block", dt.datetime(2023, 1, 1), True)], "pattern string, verdict string, changed_at timestamp, listed boolean")
+    for out, n in (
+        (quality.quality_scores(docs, labels), 6),
+        (toxicity.toxicity_scores(docs, labels), 6),
+        (near_duplicates.drop_near_duplicates(docs), 5),
+        (repeats.drop_repeats(docs), 6),
+        (url_filters.filter_captures(captures, entries), 6),
+    ):
+        kept = out.select(*names).collect()
+        assert len(kept) == n and all(tuple(r) == names for r in kept)
+
+
 def test_label_propagation_ends_with_groups_in_one_shard(spark):
     links = [(100 * g + i, 100 * g) for g in range(60) for i in range(1, 2 + g % 30)]
     labels = sharding.propagate_labels(spark.range(20_000).toDF("node"), spark.createDataFrame(links, "src long, dst long"), 8).collect()
