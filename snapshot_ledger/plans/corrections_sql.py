@@ -1,6 +1,6 @@
 """DuckDB SQL stating what corrections of a ledger of all landed snapshots return."""
 
-from snapshot_ledger.plans.loads_sql import LOADABLE, QUARANTINED
+from snapshot_ledger.plans.loads_sql import CUT, LOADABLE, QUARANTINED, TOO_LONG
 from snapshot_ledger.plans.snapshot_sql import COLS
 
 _TARGETS = [c.strip() for c in COLS.split(",")]
@@ -42,3 +42,12 @@ _SHOWN = ", ".join(f"CASE WHEN {_LONG} THEN {c} ELSE left({c}, 280) END AS {c}"
 RELEASE_QUARANTINE_SQL = QUARANTINED + f"""
 SELECT NOT ({_LONG}) AS released, ats.at AS timestamp, {_SHOWN} FROM quarantined JOIN ats USING (batch_id)
 """
+
+RESTORE_SERIAL_NUMBERS_SQL = LOADABLE + f"""
+, texts AS (
+  SELECT * REPLACE (coalesce(raw_serial, '') AS serial_number), serial_number AS serial_before FROM mapped WHERE snapshot_date IS NOT NULL),
+kept AS (
+  SELECT {CUT}, serial_before, CAST(strftime(snapshot_date, '%Y%m%d') AS BIGINT) AS batch_id FROM texts WHERE NOT ({TOO_LONG})),
+firsts AS (SELECT {COLS}, serial_before, min(batch_id) AS batch_id FROM kept GROUP BY ALL)
+SELECT ats.at AS timestamp, {COLS}, serial_before FROM firsts JOIN ats USING (batch_id)
+"""

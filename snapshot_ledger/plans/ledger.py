@@ -23,7 +23,7 @@ from snapshot_ledger.functions.keys import party_key
 from snapshot_ledger.operators import dedup
 from snapshot_ledger.operators.ids import number_rows
 from snapshot_ledger.session import path_exists, remove_folder, scratch_dir
-from snapshot_ledger.spec import NULLS_DISTINCT, NULLS_EQUAL
+from snapshot_ledger.spec import NULLS_DISTINCT, NULLS_EQUAL, LoadSpec
 
 _LOG_SCHEMA = "seq long, load_id string, label string, table_name string, part string, batch_id long, rows long, last_id long, at timestamp_ntz, live boolean"
 #: Rows of one file after compaction.
@@ -109,6 +109,14 @@ class Ledger:
         """``file_id`` of every landed file that was loaded, by whichever job."""
         return self._read("files").select("file_id")
 
+    def erased(self) -> DataFrame:
+        """``party``: the digest of every party that was erased."""
+        return self._read("erased").select("party")
+
+    def spec_of(self, spec: LoadSpec) -> LoadSpec:
+        """The mapping as this ledger stores it: columns that were restored to their landed text stay text."""
+        return spec.with_text(self.parts("as_text"))
+
     def commits(self) -> list[Row]:
         """The loaded batches in the order of their loads, with their rows in history."""
         return self._live("history")
@@ -180,7 +188,7 @@ class Ledger:
         for name, value in spare.items():
             rows = rows if name in rows.columns else rows.withColumn(name, value)
         rows = rows.select(F.col("batch_id").cast("long"), "_order", F.col("_at").alias("timestamp"), "file_id", *self.columns, F.lit(load_id).alias("load_id"))
-        return self.without_parties(rows, self._read("erased").select("party")) if self._live("erased") else rows
+        return self.without_parties(rows, self.erased()) if self._live("erased") else rows
 
     def without_parties(self, rows: DataFrame, digests: DataFrame) -> DataFrame:
         """Blank out each party whose digest is listed, and its address."""
@@ -193,10 +201,11 @@ class Ledger:
         return rows
 
     # -- corrections -----------------------------------------------------
-    def replace(self, changes: Mapping[str, tuple[Iterable[str], DataFrame]], erased: DataFrame | None = None, files: int | None = None) -> list[str]:
+    def replace(self, changes: Mapping[str, tuple[Iterable[str], DataFrame]], erased: DataFrame | None = None, files: int | None = None,
+                as_text: Iterable[str] = ()) -> list[str]:
         """In one commit, swap folders of some tables for new rows: {table: (folders taken out, rows put in)}.
 
-        Rows keep their ids. With ``files`` each table is written as that many files across batches. Afterwards the old
+        Rows keep their ids. Later loads keep the text of the columns ``as_text``. With ``files`` each table is written as that many files across batches. Afterwards the old
         folders are removed if this process wrote them; returns the others, which may be deleted once no reader uses them.
         """
         load_id, entries, gone = self._new_load(), [], []
@@ -209,6 +218,7 @@ class Ledger:
             entries += self._store(table, load_id, rows, batches, files)
         if erased is not None:
             entries += self._store("erased", load_id, erased.withColumn("batch_id", F.lit(0).cast("long")))
+        entries += [("as_text", column, 0, 0, None, None, True) for column in as_text]
         self._commit(load_id, entries, gone)
         return self._remove(gone)
 

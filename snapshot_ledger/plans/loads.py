@@ -60,6 +60,7 @@ def load_files(ledger: Ledger, rows: DataFrame, spec: LoadSpec, files: DataFrame
     ``batch_id``, ``_at`` (load time) and maybe ``_order``. Rows too long to store go to the quarantine,
     or with ``strict`` stop the load before anything is written.
     """
+    spec = ledger.spec_of(spec)
     new = files.join(ledger.loaded_files(), "file_id", "left_anti").checkpoint()
     ids = new.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
     if ids.low is None:

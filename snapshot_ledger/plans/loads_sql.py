@@ -12,14 +12,14 @@ def _overflow(c: str) -> str:
     return f"(length({c}) > 255 AND NOT regexp_full_match(substr({c}, 256), ' +'))"
 
 
-_ANY = " OR ".join(f"coalesce({_overflow(c)}, false)" for c in _TARGETS)
-_CUT = ", ".join(f"CASE WHEN length({c}) > 255 THEN substr({c}, 1, 255) ELSE {c} END AS {c}" for c in _TARGETS)
+TOO_LONG = " OR ".join(f"coalesce({_overflow(c)}, false)" for c in _TARGETS)
+CUT = ", ".join(f"CASE WHEN length({c}) > 255 THEN substr({c}, 1, 255) ELSE {c} END AS {c}" for c in _TARGETS)
 
 LOADABLE = PREFIX + f"""
 , loadable AS (
-  SELECT file_id, snapshot_date, landed_at, year, month, day, {_CUT},
+  SELECT file_id, snapshot_date, landed_at, year, month, day, {CUT},
     CAST(strftime(snapshot_date, '%Y%m%d') AS BIGINT) AS batch_id
-  FROM mapped WHERE NOT ({_ANY}) AND snapshot_date IS NOT NULL),
+  FROM mapped WHERE NOT ({TOO_LONG}) AND snapshot_date IS NOT NULL),
 ats AS (
   SELECT CAST(strftime(snapshot_date, '%Y%m%d') AS BIGINT) AS batch_id, timezone('UTC', max(landed_at)) AS at
   FROM cur WHERE snapshot_date IS NOT NULL GROUP BY 1)
@@ -28,7 +28,7 @@ ats AS (
 QUARANTINED = LOADABLE + f"""
 , quarantined AS (
   SELECT {COLS}, CAST(strftime(snapshot_date, '%Y%m%d') AS BIGINT) AS batch_id
-  FROM mapped WHERE ({_ANY}) AND snapshot_date IS NOT NULL)
+  FROM mapped WHERE ({TOO_LONG}) AND snapshot_date IS NOT NULL)
 """
 
 CHECK_LENGTHS_SQL = PREFIX + "\nUNION ALL\n".join(
@@ -38,7 +38,7 @@ CHECK_LENGTHS_SQL = PREFIX + "\nUNION ALL\n".join(
 ).join(["", ""])
 
 VALIDATE_REGISTRY_ROWS_SQL = PREFIX + f"""
-SELECT file_id, raw_immatriculation AS immatriculation, 'too_long' AS reason FROM mapped WHERE {_ANY}
+SELECT file_id, raw_immatriculation AS immatriculation, 'too_long' AS reason FROM mapped WHERE {TOO_LONG}
 UNION ALL SELECT file_id, raw_immatriculation, 'no_registration' FROM mapped WHERE trim(registration) = ''
 UNION ALL SELECT file_id, raw_immatriculation, 'serial_lost' FROM mapped
   WHERE trim(coalesce(raw_serial, '')) <> '' AND serial_number IS NULL
@@ -89,7 +89,7 @@ seen AS (
   FROM registry_files JOIN runs ON landed_at < upto),
 loaded AS (SELECT file_id, min(run) AS run FROM seen WHERE rn = 1 GROUP BY file_id),
 mapped AS (SELECT run, {MAPPED} FROM registry_rows JOIN loaded USING (file_id)),
-loadable AS (SELECT run, {_CUT} FROM mapped WHERE NOT ({_ANY}))
+loadable AS (SELECT run, {CUT} FROM mapped WHERE NOT ({TOO_LONG}))
 SELECT run, {COLS}, serial_number IS NULL OR row_number() OVER (PARTITION BY {COLS} ORDER BY run) = 1 AS new_version
 FROM loadable
 """

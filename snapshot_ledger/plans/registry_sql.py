@@ -218,3 +218,15 @@ SELECT reg_key, section, snapshot_date, {COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY reg_key ORDER BY snapshot_date DESC, landed_at DESC, file_id DESC, {_ORDER}) AS n
   FROM keyed WHERE reg_key <> '' AND file_id IN (SELECT file_id FROM newest)) WHERE n = 1
 """
+
+_ROLES = {"owner_lessor": "owner_address", "beneficiary": "beneficiary_address", "creditor": "creditor_address", "seizing_entity": "seizing_entity_address"}
+_NAMED = " UNION ALL ".join(
+    f"SELECT reg_key, snapshot_date, '{c}' AS role, {_okey(c)} AS party_key, {a} AS address FROM reps" for c, a in _ROLES.items())
+
+# Party ids are left out: which number a party gets is open.
+PARTY_REGISTER_SQL = KEYED + f"""
+, named AS ({_NAMED})
+SELECT party_key, role, reg_key, arg_max(address, snapshot_date) AS address, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+  max(snapshot_date) = (SELECT max(snapshot_date) FROM reps r WHERE r.reg_key = named.reg_key) AS current
+FROM named WHERE party_key <> '' GROUP BY party_key, role, reg_key
+"""

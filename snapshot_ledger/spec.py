@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,10 @@ class LoadSpec:
     def with_options(self, **changes) -> "LoadSpec":
         return replace(self, **changes)
 
+    def with_text(self, targets: Collection[str]) -> "LoadSpec":
+        """The same mapping, with plain text in the named targets."""
+        return replace(self, rules=tuple(replace(r, target_type="varchar") if r.target in targets else r for r in self.rules))
+
 
 def spec_from_mapping(mapping: DataFrame, **options) -> LoadSpec:
     """Build a spec from a mapping table (position, source_column, target_column, target_type, max_length).

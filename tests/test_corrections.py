@@ -35,7 +35,8 @@ def ledger(spark, sf0001):
     (corrections.erase_party, sql.ERASE_PARTY_SQL, ["timestamp", *TARGETS]),
     (corrections.compact_ledger, sql.COMPACT_LEDGER_SQL, None),
     (corrections.release_quarantine, sql.RELEASE_QUARANTINE_SQL, None),
-], ids=["retract_snapshot", "erase_party", "compact_ledger", "release_quarantine"])
+    (corrections.restore_serial_numbers, sql.RESTORE_SERIAL_NUMBERS_SQL, None),
+], ids=["retract_snapshot", "erase_party", "compact_ledger", "release_quarantine", "restore_serial_numbers"])
 def test_job_matches_sql(spark, sf001, job, statement, cols):
     assert_same(job(spark, sf001), duck(sf001), statement, cols)
 
@@ -95,3 +96,42 @@ def test_released_rows_leave_the_quarantine(spark):
     assert sorted((r.id, r.owner_lessor, r.timestamp.day) for r in ledger.versions().collect()) == [(1, "short", 1), (2, "longer", 1)]
     assert corrections.release(ledger, corrections.with_limit(spec, 8)).where("released").count() == 0
     assert ledger.history().count() == 3 and ledger.quarantine().count() == 1
+
+
+def test_restored_serial_numbers_are_as_if_never_cast(spark, sf0001, ledger):
+    reg = RegistryData(spark, sf0001)
+    ids = {r.id: r.timestamp for r in ledger.history().collect()}
+    text = reg.spec.with_text(["serial_number"])
+    kept = loads.open_ledger(reg, scratch_dir(spark, "t-text"))
+    loads.load_files(kept, reg.rows, text, loads.snapshot_files(reg.current))
+    restored = corrections.restore_text(ledger, reg.rows, reg.spec, "serial_number")
+    assert restored.where("serial_number is null").count() == 0 < restored.where("_before is null").count()
+    for table in ("history", "versions", "quarantine"):
+        assert rows_of_spark(getattr(ledger, table)(), ROWS) == rows_of_spark(getattr(kept, table)(), ROWS)
+    now = {r.id: r.timestamp for r in ledger.history().collect()}
+    assert now.items() <= ids.items()
+
+    everything = lambda: [rows_of_spark(getattr(ledger, t)(), ["id", *ROWS]) for t in ("history", "versions", "quarantine")]
+    before, commits = everything(), len(ledger._live())
+    corrections.restore_text(ledger, reg.rows, reg.spec, "serial_number")
+    assert everything() == before and len(ledger._live()) == commits
+
+
+def test_serial_numbers_of_equal_looking_rows_come_back_each_once(spark):
+    """Made-up rows: two serial numbers are no integers and one is too long, so the cast made three rows of a file equal."""
+    rules = (ColumnRule(1, "reg", "registration", "varchar", 5), ColumnRule(2, "serial", "serial_number", "int", 5))
+    spec = LoadSpec(rules)
+    ledger = Ledger(spark, scratch_dir(spark, "t-serials"), spec.targets)
+    landed = spark.createDataFrame([(1, "F-A", "A-1"), (1, "F-A", "B-2"), (1, "F-A", "much too long"), (1, "F-B", "007"), (2, "F-B", "7"), (2, "F-C", None)],
+                                   "file_id long, reg string, serial string")
+    files = spark.createDataFrame([(1, 20240101), (2, 20240102)], "file_id long, batch_id long").withColumn("_at", F.to_timestamp_ntz(F.col("batch_id").cast("string"), F.lit("yyyyMMdd")))
+    loads.load_files(ledger, landed, spec, files)
+    got = corrections.restore_text(ledger, landed, spec, "serial_number")
+    assert sorted((r.registration, r.serial_number, r._before) for r in got.where("_before is not null").collect()) == [("F-B", "007", "7"), ("F-B", "7", "7")]
+    assert sorted(r.serial_number for r in ledger.history().collect()) == ["", "007", "7", "A-1", "B-2"]
+    assert [r.serial_number for r in ledger.quarantine().collect()] == ["much too long"]
+    # A later load keeps the text as well, and knows the restored records.
+    more = spark.createDataFrame([(3, "F-A", "A-1"), (3, "F-A", "C-3")], "file_id long, reg string, serial string")
+    later = files.limit(1).withColumn("file_id", F.lit(3).cast("long")).withColumn("batch_id", F.lit(20240103).cast("long"))
+    loads.load_files(ledger, more, spec, later)
+    assert [r.serial_number for r in ledger.versions().where("file_id = 3").collect()] == ["C-3"]
