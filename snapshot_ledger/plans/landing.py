@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,23 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def register_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Partitions a catalog table must hold so every landed day is readable, with their file counts."""
-    cur = RegistryData(spark, folder).current
+def register_partitions(spark: SparkSession, folder: str, table: str | None = None, root: str | None = None) -> DataFrame:
+    """Register every landed day in the catalog table over ``root``, and return the registered days with their file counts.
+
+    Daily runs pass the same ``table`` and ``root``, the folder above the files' paths: each adds the days that landed since. Without a
+    name the table lasts only as long as the job.
+    """
+    reg = RegistryData(spark, folder)
     loc = F.regexp_replace(F.col("path"), "/[^/]*$", "")
-    return cur.groupBy("year", "month", "day").agg(F.min(loc).alias("location"), F.count(F.lit(1)).alias("files"))
+    days = reg.current.groupBy("year", "month", "day").agg(F.min(loc).alias("location"), F.count(F.lit(1)).alias("files"))
+    name = table or f"landed_{uuid.uuid4().hex[:12]}"
+    landing.add_partitions(spark, name, root or scratch_dir(spark, "catalog"), reg.spec.sources, days)
+    listed = spark.sql(f"SHOW PARTITIONS {name}")
+    if table is None:
+        spark.sql(f"DROP TABLE {name}")
+    held = listed.select(F.str_to_map("partition", F.lit("/"), F.lit("=")).alias("p"))
+    held = held.select(F.col("p.year").cast("int").alias("year"), F.col("p.month").alias("month"), F.col("p.day").cast("int").alias("day"))
+    return days.join(held, ["year", "month", "day"], "left_semi")
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:

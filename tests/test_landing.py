@@ -76,3 +76,16 @@ def test_register_partitions_adds_new_days_and_keeps_old(spark):
     parts = landing.register_partitions(spark, "t_registry_snapshots", root, ["a"])
     assert first == 1 and parts.count() == 2
     assert spark.table("t_registry_snapshots").count() == 2
+
+
+def test_landed_days_become_readable_through_the_catalog(spark, sf0001):
+    root = scratch_dir(spark, "t-days")
+    reg = jobs.RegistryData(spark, sf0001)
+    rows = reg.current_rows.select(*reg.spec.sources, "year", "month", "day")
+    landing.write_snapshots(rows, f"{root}/registry", reg.spec.sources)
+    days = jobs.register_partitions(spark, sf0001, "t_landed_days", root).count()
+    assert days == spark.sql("SHOW PARTITIONS t_landed_days").count() > 0
+    assert spark.table("t_landed_days").count() == rows.count()
+    none = reg.current.withColumn("location", F.lit("elsewhere"))
+    assert landing.add_partitions(spark, "t_landed_days", root, reg.spec.sources, none.select("year", "month", "day", "location").distinct()) == 0
+    assert spark.table("t_landed_days").count() == rows.count()
