@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.casts import TYPED, lenient_text
+from snapshot_ledger.functions.keys import strip_ws
 from snapshot_ledger.spec import LoadSpec
 
 
@@ -83,9 +84,17 @@ def cut_to_limits(mapped: DataFrame, spec: LoadSpec) -> DataFrame:
     return mapped.select(*cols)
 
 
+def lacks_required(spec: LoadSpec) -> Column:
+    """True when a required target is null or blank."""
+    blank = F.lit(False)
+    for target in spec.required:
+        blank = blank | (F.coalesce(strip_ws(F.col(target)), F.lit("")) == "")
+    return blank
+
+
 def split_loadable(mapped: DataFrame, spec: LoadSpec) -> tuple[DataFrame, DataFrame]:
-    """(loadable rows with accepted values cut, quarantined rows)."""
-    flagged = any_violation(spec)
+    """(loadable rows with accepted values cut, quarantined rows: too long, or without a required value)."""
+    flagged = any_violation(spec) | lacks_required(spec)
     return cut_to_limits(mapped.where(~flagged), spec), mapped.where(flagged)
 
 

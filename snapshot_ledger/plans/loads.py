@@ -46,9 +46,12 @@ def open_ledger(reg: RegistryData, root: str | None) -> Ledger:
     return Ledger(reg.spark, root or scratch_dir(reg.spark, "ledger"), reg.spec.targets, reg.spec.nulls, PARTY_ADDRESSES)
 
 
-def snapshot_files(current: DataFrame) -> DataFrame:
-    """(file_id, batch_id, _at) of current files: a snapshot's load time is the latest landing among them."""
-    files = current.where(F.col("snapshot_date").isNotNull()).select("file_id", "landed_at", batch_id_of(F.col("snapshot_date")).alias("batch_id"))
+def snapshot_files(current: DataFrame, dated: bool = True) -> DataFrame:
+    """(file_id, batch_id, _at) of current files: a snapshot's load time is the latest landing among them.
+
+    Files without a valid date are left out, or make batch 0 if ``dated`` is false.
+    """
+    files = (current.where("snapshot_date is not null") if dated else current).select("file_id", "landed_at", batch_id_of(F.col("snapshot_date")).alias("batch_id"))
     times = files.groupBy("batch_id").agg(F.max("landed_at").cast("timestamp_ntz").alias("_at"))
     return files.join(times, "batch_id").select("file_id", "batch_id", "_at")
 
@@ -57,8 +60,8 @@ def load_files(ledger: Ledger, rows: DataFrame, spec: LoadSpec, files: DataFrame
     """Load the rows of those ``files`` that no job has loaded into this ledger yet, as one commit.
 
     Every load job ends here, so jobs, streams and catch-up runs can share a ledger in any order. ``files`` has ``file_id``,
-    ``batch_id``, ``_at`` (load time) and maybe ``_order``. Rows too long to store go to the quarantine,
-    or with ``strict`` stop the load before anything is written.
+    ``batch_id``, ``_at`` (load time) and maybe ``_order``. Rows too long to store, or without a required value, go to the quarantine,
+    and with ``strict`` a value too long stops the load before anything is written.
     """
     spec = ledger.spec_of(spec)
     new = files.join(ledger.loaded_files(), "file_id", "left_anti").checkpoint()

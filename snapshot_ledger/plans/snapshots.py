@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.casts import lenient_int_text
 from snapshot_ledger.functions.dates import snapshot_date as snapshot_date_of
-from snapshot_ledger.functions.keys import strip_ws
 from snapshot_ledger.operators import dedup, files as files_ops, partitions as parts_ops
-from snapshot_ledger.operators.mapping import any_violation, length_violations, mapped_columns
 from snapshot_ledger.operators.registry import with_scalar
 from snapshot_ledger.plans.context import RegistryData
 from snapshot_ledger.spec import NULLS_EQUAL
@@ -71,12 +69,6 @@ def cast_serial_numbers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored values longer than their column limit (trailing-space overflows excepted)."""
-    reg = RegistryData(spark, folder)
-    return length_violations(reg.mapped, reg.spec)
-
-
 def latest_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records of the calendar-latest snapshot under their English names (NULLs never equal)."""
     reg = RegistryData(spark, folder)
@@ -103,20 +95,3 @@ def new_versions(spark: SparkSession, folder: str) -> DataFrame:
     latest_date = reg.latest.select(F.col("snapshot_date").alias("_latest"))
     existing = with_scalar(reg.mapped, latest_date).where(F.col("snapshot_date") < F.col("_latest"))
     return dedup.new_records(batch.select(*keys), existing.select(*keys), keys)
-
-
-def validate_registry_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Reasons a landed row cannot load (too_long, no_registration) or loses data (serial_lost)."""
-    reg = RegistryData(spark, folder)
-    m = reg.spec
-    rows = reg.current_rows
-    mapped = rows.select("file_id", "immatriculation", "numero_serie", *mapped_columns(rows, m))
-    reasons = F.array(
-        F.when(any_violation(m), F.lit("too_long")),
-        F.when(strip_ws(F.col("registration")) == "", F.lit("no_registration")),
-        F.when(
-            (F.coalesce(strip_ws(F.col("numero_serie")), F.lit("")) != "") & F.col("serial_number").isNull(),
-            F.lit("serial_lost"),
-        ),
-    )
-    return mapped.select("file_id", "immatriculation", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))

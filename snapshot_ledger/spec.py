@@ -29,7 +29,7 @@ class LoadSpec:
     ``nulls`` decides whether a NULL equals a NULL when looking for records
     already stored ('distinct' is a plain SQL UNIQUE constraint: a row with a
     NULL never matches). ``blank_as`` is what an empty CSV field becomes in
-    text targets. ``order`` picks the latest partition by calendar date or by
+    text targets. Rows with a blank in one of the ``required`` targets are not stored. ``order`` picks the latest partition by calendar date or by
     the month name's text, as a job that sorts partition strings does.
     """
 
@@ -37,7 +37,7 @@ class LoadSpec:
     nulls: str = NULLS_DISTINCT
     blank_as: str | None = ""
     order: str = "calendar"
-    strict_lengths: bool = False
+    required: tuple[str, ...] = ()
 
     @property
     def sources(self) -> list[str]:

@@ -42,6 +42,20 @@ def failure_counts(events: DataFrame, states=("FAILED", "TIMEOUT"), delay: str =
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
 
 
+def greatest_before(rows: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add the greatest ``value`` of all rows earlier in ``order`` (distinct), null for the first row.
+
+    Rows are dealt out by ranges of ``order``. A running maximum over the ranges, of which there are as many as
+    partitions, joins them, so no task ranks all rows.
+    """
+    ranged = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    past = Window.rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranged.groupBy("_range").agg(F.max(value).alias("_top"))
+    tops = tops.select("_range", F.max("_top").over(past.orderBy("_range")).alias("_top"))
+    inside = F.max(value).over(past.partitionBy("_range").orderBy(order))
+    return ranged.join(F.broadcast(tops), "_range").withColumn(out, F.greatest(inside, "_top")).drop("_range", "_top")
+
+
 def run_failure_alarm(events: DataFrame, order_col: str, sink: str, checkpoint: str, states=("FAILED", "TIMEOUT"),
                       delay_minutes: int = 15, period: str = "1 minute", available_now: bool = True) -> StreamingQuery:
     """Failures per event-time window with the exact arrival-order lateness rule.
@@ -54,8 +68,8 @@ def run_failure_alarm(events: DataFrame, order_col: str, sink: str, checkpoint:
     arrival of earlier micro-batches are kept in ``{sink}/_max``: they tell
     late events, and copies of events counted before. Each micro-batch writes
     its partial counts under its own id, so a replay replaces them;
-    ``read_failure_alarm`` sums them. The arrivals of a micro-batch are ranked
-    in one task, so limit a backlog with the source's trigger options.
+    ``read_failure_alarm`` sums them. A micro-batch is split into ranges of
+    arrivals; each is ranked on its own, with the greatest event time of the ranges before it.
     """
     flat = mon.flatten_events(events.withColumn("_arrival", F.col(order_col)), keep=("_arrival",))
     # The watermark drops what is exactly as old as it, which is still on time.
@@ -70,9 +84,7 @@ def run_failure_alarm(events: DataFrame, order_col: str, sink: str, checkpoint:
             prior = spark.read.schema(_MAX_SCHEMA).parquet(max_path).where(F.col("_epoch") < epoch).agg(F.max("max_ts"), F.max("max_arrival")).first()
         max_ts, max_arrival = prior or (None, None)
         new = batch if max_arrival is None else batch.where(F.col("_arrival") > max_arrival)
-        before = Window.orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-        bound = F.greatest(F.max("ts").over(before), F.lit(max_ts).cast("timestamp"))
-        ranked = new.withColumn("_bound", bound)
+        ranked = greatest_before(new, "_arrival", "ts", "_bound").withColumn("_bound", F.greatest("_bound", F.lit(max_ts).cast("timestamp")))
         bound = F.col("_bound")
         on_time = ranked.where(bound.isNull() | (F.col("ts") >= bound - F.expr(f"INTERVAL {delay_minutes} MINUTES")))
         failures = on_time.where(F.col("state").isin(*states))

@@ -45,3 +45,16 @@ def _alarm(spark, tmp_path, batches):
 )
 def test_failure_alarm(spark, tmp_path, batches, failures):
     assert _alarm(spark, tmp_path, batches) == failures
+
+
+def test_greatest_before_equals_a_plain_loop_over_ranges(spark):
+    """Made-up arrivals over several ranges, with ties, a null and a jump back in time."""
+    values = [5, 3, None, 9, 9, 2, 11, 1, 10, 12, 4, 30, 6, 7, 29, 31] * 5
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small ranges stay apart
+    try:
+        rows = spark.createDataFrame(list(enumerate(values)), "arrival long, value int").repartition(5)
+        out = ev.greatest_before(rows, "arrival", "value", "before").orderBy("arrival").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    known = [[v for v in values[:i] if v is not None] for i in range(len(values))]
+    assert [r.before for r in out] == [max(k, default=None) for k in known]

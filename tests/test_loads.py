@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapshot_ledger.operators.ids import assign_ids
 from snapshot_ledger.plans import loads
 from snapshot_ledger.plans import loads_sql as sql
-from snapshot_ledger.plans import snapshots
+from snapshot_ledger.plans import screening, snapshots
 from snapshot_ledger.plans.context import RegistryData
 from snapshot_ledger.plans.ledger import Ledger
 from snapshot_ledger.session import scratch_dir
@@ -27,8 +27,8 @@ def _ids_dense(df, start=0):
 @pytest.mark.parametrize(
     "job,statement",
     [
-        (snapshots.check_lengths, sql.CHECK_LENGTHS_SQL),
-        (snapshots.validate_registry_rows, sql.VALIDATE_REGISTRY_ROWS_SQL),
+        (screening.check_lengths, sql.CHECK_LENGTHS_SQL),
+        (screening.validate_registry_rows, sql.VALIDATE_REGISTRY_ROWS_SQL),
         (loads.append_history, sql.APPEND_HISTORY_SQL),
         (loads.write_jdbc, sql.WRITE_JDBC_SQL),
         (loads.ledger_audit, sql.LEDGER_AUDIT_SQL),
