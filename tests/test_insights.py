@@ -145,3 +145,8 @@ def test_audit_sample_depends_on_rows_and_seed_only(spark, sf0001, tmp_path):
         spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
     a, b = (sorted(map(str, insights.audit_sample(spark, folder).collect())) for folder in (sf0001, str(tmp_path)))
     assert a == b
+
+
+def test_risk_features_are_stored_once(spark, sf0001):
+    _, _, feats = insights.deregistration_model(RegistryData(spark, sf0001))
+    assert feats.inputFiles() and all("/features/" in f for f in feats.inputFiles())
