@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snapshot_ledger.operators.ids import assign_ids
+from snapshot_ledger.operators.ids import assign_ids, rows_with_ids
 from snapshot_ledger.plans import loads
 from snapshot_ledger.plans import loads_sql as sql
 from snapshot_ledger.plans import screening, snapshots
@@ -175,3 +175,12 @@ def test_first_seen_edge_cases(spark, nulls, kept):
     v = ledger.versions()
     assert v.count() == kept
     assert v.where((F.col("registration") == "F-BBBB")).count() == (2 if nulls == "distinct" else 1)
+
+
+@pytest.mark.parametrize("span", [100_000, 1 << 40])
+def test_rows_are_found_by_a_bitmap_of_their_ids(spark, span):
+    ids = [1, 8, 9, 32768, 32769, 65536, 65537, 99_999, 100_000]
+    found = rows_with_ids(spark.range(1, 100_001), spark.createDataFrame([(i,) for i in ids], "id long"), span)
+    assert sorted(r.id for r in found.collect()) == ids
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert span > 100_000 or "BroadcastHashJoin" in plan
