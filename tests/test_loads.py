@@ -184,3 +184,17 @@ def test_rows_are_found_by_a_bitmap_of_their_ids(spark, span):
     assert sorted(r.id for r in found.collect()) == ids
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert span > 100_000 or "BroadcastHashJoin" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_load_history_of_records_shuffles_no_history_texts(spark):
+    row = lambda day, a, b: (dt.datetime(2024, 1, day), a, b)
+    schema = "timestamp timestamp_ntz, a string, b string"
+    spark.createDataFrame([row(1, "x", "1"), row(2, "x", "1"), row(2, "x", "1"), row(2, "x", None)], schema).createOrReplaceTempView("history")
+    spark.createDataFrame([row(1, "x", "1"), row(2, "x", None)], schema).createOrReplaceTempView("versions")
+    found = spark.sql(loads.RECORD_LOADS_SQL.format(columns="a, b", complete="a IS NOT NULL AND b IS NOT NULL"))
+    assert "hashpartitioning(a#" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("x", "1", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), 2)]
