@@ -198,3 +198,18 @@ def test_load_history_of_records_shuffles_no_history_texts(spark):
     found = spark.sql(loads.RECORD_LOADS_SQL.format(columns="a, b", complete="a IS NOT NULL AND b IS NOT NULL"))
     assert "hashpartitioning(a#" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("x", "1", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), 2)]
+
+
+def test_rows_of_a_load_do_not_meet_in_one_task(spark):
+    ledger = Ledger(spark, scratch_dir(spark, "t-jobs"), ["a"])
+    for job in ("1", "2"):
+        rows = spark.createDataFrame([("x",), (job,)], "a string").select("a", F.lit(int(job)).alias("batch_id"), F.lit("2024-01-01").cast("timestamp_ntz").alias("_at"))
+        ledger.add(rows, label=job)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = loads.job_rows(ledger, ["a"])
+        assert "hashpartitioning(load_id#" not in "".join(x for x in _plan(found).splitlines() if "label" not in x)
+        assert sorted((r.job, r.a, r.version_job) for r in found.collect()) == [(1, "1", 1), (1, "x", 1), (2, "2", 2), (2, "x", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
