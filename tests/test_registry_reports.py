@@ -63,3 +63,9 @@ def test_upserting_snapshots_in_order_equals_the_merge(spark, sf0001):
     merged = ops.merge_current(reps.where(F.col("snapshot_date").isin(dates)), cols)
     out = ["reg_key", *cols, "first_seen", "last_seen"]
     assert rows_of_spark(current, out) == rows_of_spark(merged, out)
+
+
+def test_snapshots_are_compared_without_shuffling_texts(spark, sf0001):
+    plan = jobs.snapshot_diff(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if any(step in line for step in ("Join", "Aggregate", "Window", "Repartition"))]
+    assert moved and not any("owner_address" in line for line in moved)
