@@ -81,6 +81,18 @@ def test_compaction_keeps_all_rows_in_fewer_files(spark, sf0001, ledger):
     assert ledger.history().count() == len(history)
 
 
+def test_compaction_into_several_files_shuffles_no_rows(spark, ledger):
+    live = ledger._live("history")
+    size = max(sum(r.rows for r in live) // 4, max(r.rows for r in live))
+    assert "Exchange" not in ledger._in_order("history", live, size)._jdf.queryExecution().executedPlan().toString()
+    before = rows_of_spark(ledger.history(), ["id", *ROWS])
+    ledger.compact(size)
+    stored = ledger.history().select("_metadata.file_path", "batch_id", "id").orderBy("batch_id", "id").collect()
+    files = [r.file_path for r in stored]
+    assert 2 <= len(set(files)) == 1 + sum(a != b for a, b in zip(files, files[1:]))  # files don't overlap in that order
+    assert rows_of_spark(ledger.history(), ["id", *ROWS]) == before
+
+
 def test_released_rows_leave_the_quarantine(spark):
     """Made-up rows: the quarantine holds one text that a higher limit allows, twice, and one that stays too long."""
     rules = tuple(ColumnRule(i, c, c, "varchar", 5) for i, c in enumerate(("registration", "owner_lessor"), 1))
