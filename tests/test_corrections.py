@@ -93,6 +93,11 @@ def test_compaction_into_several_files_shuffles_no_rows(spark, ledger):
     assert rows_of_spark(ledger.history(), ["id", *ROWS]) == before
 
 
+def test_erasing_sends_the_list_of_parties_to_the_rows(spark, ledger):
+    blanked = ledger.without_parties(ledger.history(), ledger.history().select(F.col("owner_lessor").alias("party")))
+    assert "SortMergeJoin" not in blanked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_released_rows_leave_the_quarantine(spark):
     """Made-up rows: the quarantine holds one text that a higher limit allows, twice, and one that stays too long."""
     rules = tuple(ColumnRule(i, c, c, "varchar", 5) for i, c in enumerate(("registration", "owner_lessor"), 1))
