@@ -198,6 +198,18 @@ def test_linked_texts_share_shards_more_than_by_hash(spark):
     assert sum(home[a] != home[b] for a, b in links) < len(links) * 7 / 16
 
 
+def test_linked_groups_stay_whole_and_large_ones_fill_shards_in_a_row(spark):
+    """Made-up groups of different texts, each linked to its first: one larger than two shards, and 60 small ones."""
+    groups = [list(range(500))] + [list(range(500 + 10 * g, 510 + 10 * g)) for g in range(60)]
+    links = [(i, g[0]) for g in groups for i in g[1:]]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(1_600)], "doc_id long, text string")
+    home = {r.doc_id: r.shard for r in sharding.balanced_shards(docs, shards=8, links=spark.createDataFrame(links, "src long, dst long")).collect()}
+    large, *small = [{home[i] for i in g} for g in groups]
+    assert collections.Counter(home.values()) == {k: 200 for k in range(8)}
+    assert len(large) <= 4 and max(large) - min(large) == len(large) - 1
+    assert sum(len(h) > 1 for h in small) <= 7
+
+
 def test_near_copies_are_linked(spark):
     base = [f"w{i}" for i in range(300)]
     texts = [" ".join(base), " ".join(["new", *base]), " ".join(base[:150] + ["x"] + base[150:]), "other words altogether", "", None]
