@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snapshot_ledger.operators.ids import assign_ids, rows_with_ids
+from snapshot_ledger.operators.ids import assign_ids, number_rows, rows_with_ids
 from snapshot_ledger.plans import loads
 from snapshot_ledger.plans import loads_sql as sql
 from snapshot_ledger.plans import screening, snapshots
@@ -213,3 +213,14 @@ def test_rows_of_a_load_do_not_meet_in_one_task(spark):
         assert sorted((r.job, r.a, r.version_job) for r in found.collect()) == [(1, "1", 1), (1, "x", 1), (2, "2", 2), (2, "x", 1)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rows_are_numbered_by_their_place_in_the_files_of_their_batch(spark, tmp_path):
+    """Made-up rows whose batches alternate within each task."""
+    rows = spark.range(1_000, numPartitions=3).select((F.col("id") % 5).alias("batch_id"), F.col("id").alias("n"))
+    numbered = number_rows(rows, 10, "batch_id", str(tmp_path / "rows")).collect()
+    assert sorted(r.n for r in numbered) == list(range(1_000))
+    assert [r.id for r in sorted(numbered, key=lambda r: r.id)] == list(range(11, 1_011))
+    assert [r.batch_id for r in sorted(numbered, key=lambda r: r.id)] == [b for b in range(5) for _ in range(200)]
+    assert len(list((tmp_path / "rows").glob("part=*/*.parquet"))) == 15
+    assert number_rows(rows.where("n < 0"), 10, "batch_id", str(tmp_path / "none")).count() == 0
