@@ -89,3 +89,21 @@ def test_landed_days_become_readable_through_the_catalog(spark, sf0001):
     none = reg.current.withColumn("location", F.lit("elsewhere"))
     assert landing.add_partitions(spark, "t_landed_days", root, reg.spec.sources, none.select("year", "month", "day", "location").distinct()) == 0
     assert spark.table("t_landed_days").count() == rows.count()
+
+
+def test_a_task_looks_up_many_files(spark, tmp_path):
+    paths = [tmp_path / f"year=2024/month=Jan/day={k % 28 + 1:02d}/{k}.csv" for k in range(70)]
+    for k, path in enumerate(paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"a\n{k}\n")
+    files = spark.createDataFrame([(str(p), "a", ",", "UTF-8") for p in paths], "path string, header string, delimiter string, encoding string")
+    sc, group = spark.sparkContext, str(tmp_path)
+    sc.setJobGroup(group, "scan")
+    try:
+        rows = landing.scan_snapshots(spark, str(tmp_path), ["a"], files)
+        assert sorted(int(r.a) for r in rows.collect()) == list(range(70))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * sc.defaultParallelism
